@@ -175,3 +175,86 @@ def hero_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
     state = _state_dir(spark, "hero_components", data_dir)
     comps = g.connected_components(spark, distinct_edges(adj), vertices(adj), state)
     return comps.select(F.col("id").alias("hero_id"), "component_id")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_ADJACENCY = """
+WITH t AS (SELECT line_no,
+                  REGEXP_SPLIT_TO_ARRAY(REGEXP_REPLACE(line, '^\\s+|\\s+$', '', 'g'), '\\s+') AS a
+           FROM graph_lines)
+SELECT line_no, CAST(a[1] AS BIGINT) AS hero_id,
+       LIST_TRANSFORM(a[2:], lambda x: CAST(x AS BIGINT)) AS neighbors
+FROM t
+"""
+
+PARSE_ADJACENCY_SQL = _ADJACENCY
+
+HERO_EDGES_SQL = f"""
+WITH adj AS ({_ADJACENCY})
+SELECT DISTINCT hero_id AS src, UNNEST(neighbors) AS dst FROM adj
+"""
+
+HERO_DEGREE_SQL = f"""
+WITH adj AS ({_ADJACENCY})
+SELECT hero_id, CAST(SUM(LEN(neighbors)) AS BIGINT) AS degree FROM adj GROUP BY hero_id
+"""
+
+DEGREE_DISTRIBUTION_SQL = f"""
+WITH d AS ({HERO_DEGREE_SQL}) SELECT degree, COUNT(*) AS n_vertices FROM d GROUP BY degree
+"""
+
+TOP_HEROES_RAW_SPLIT_SQL = """
+WITH t AS (SELECT STRING_SPLIT(line, ' ') AS p FROM graph_lines),
+     d AS (SELECT CAST(p[1] AS BIGINT) AS hero_id, CAST(SUM(LEN(p) - 1) AS BIGINT) AS degree
+           FROM t GROUP BY 1)
+SELECT hero_id, degree FROM d ORDER BY degree DESC, hero_id LIMIT 20
+"""
+
+ARRAY_TRANSFORMS_SQL = f"""
+WITH adj AS ({_ADJACENCY})
+SELECT line_no, neighbors[1] AS head, neighbors[2:] AS tail, CAST(LEN(neighbors) AS INTEGER) AS n,
+       LIST_SORT(LIST_DISTINCT(neighbors)) AS sorted_distinct, LIST_MAX(neighbors) AS max_neighbor,
+       CAST(COALESCE(LIST_SUM(neighbors), 0) AS BIGINT) AS sum_neighbors,
+       LIST_FILTER(neighbors, lambda x: x % 3 = 0) AS multiples_of_3,
+       LIST_CONTAINS(neighbors, hero_id) AS has_self
+FROM adj
+"""
+
+_DISTANCES = f"""
+WITH RECURSIVE e AS ({HERO_EDGES_SQL}),
+b(id, d) AS (SELECT CAST({DEFAULT_SOURCE} AS BIGINT), 0
+             UNION SELECT e.dst, b.d + 1 FROM b JOIN e ON e.src = b.id WHERE b.d < {MAX_DEPTH})
+SELECT id AS hero_id, CAST(MIN(d) AS INTEGER) AS distance FROM b GROUP BY id
+"""
+
+BFS_DISTANCES_SQL = _DISTANCES
+
+SEPARATION_HISTOGRAM_SQL = f"""
+WITH dist AS ({_DISTANCES}),
+     adj AS ({_ADJACENCY}),
+     v AS (SELECT hero_id AS id FROM adj UNION SELECT UNNEST(neighbors) FROM adj
+           UNION SELECT CAST({DEFAULT_SOURCE} AS BIGINT))
+SELECT dist.distance, COUNT(*) AS n_vertices FROM v LEFT JOIN dist ON dist.hero_id = v.id
+GROUP BY dist.distance
+"""
+
+DEGREES_OF_SEPARATION_SQL = f"""
+WITH dist AS ({_DISTANCES}),
+     adj AS ({_ADJACENCY}),
+     listing AS (SELECT hero_id AS src, UNNEST(neighbors) AS dst FROM adj),
+     hits AS (SELECT dist.distance + 1 AS hops, COUNT(*) AS hits
+              FROM listing JOIN dist ON dist.hero_id = listing.src
+              WHERE listing.dst = {DEFAULT_TARGET} AND dist.distance < {MAX_DEPTH}
+              GROUP BY dist.distance)
+SELECT CAST(hops AS INTEGER) AS hops, hits FROM hits ORDER BY hops LIMIT 1
+"""
+
+HERO_COMPONENTS_SQL = f"""
+WITH RECURSIVE e AS ({HERO_EDGES_SQL}),
+u AS (SELECT src, dst FROM e UNION SELECT dst, src FROM e),
+adj AS ({_ADJACENCY}),
+v AS (SELECT hero_id AS id FROM adj UNION SELECT UNNEST(neighbors) FROM adj),
+r(id, c) AS (SELECT id, id FROM v UNION SELECT u.dst, r.c FROM r JOIN u ON u.src = r.id)
+SELECT id AS hero_id, MIN(c) AS component_id FROM r GROUP BY id
+"""

@@ -149,6 +149,33 @@ def approx_distinct_raters(ratings: DataFrame, lg_config_k: int = 14) -> DataFra
             .select("movie_id", F.hll_sketch_estimate("sketch").cast("bigint").alias("n_users_est")))
 
 
+def clean_ratings(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean, rejects): distinct valid rating rows, and invalid rows with a reason.
+
+    A row is valid when its rating is 1 to 5 and user, movie and time are present. Exact
+    repeats collapse through an aggregate, which Spark combines map-side, so a row copied many
+    times costs one row per task; re-ratings at other times are different rows and stay.
+    """
+    cols = ["user_id", "movie_id", "rating", "ts"]
+    present = F.col("user_id").isNotNull() & F.col("movie_id").isNotNull() & F.col("ts").isNotNull()
+    in_range = F.col("rating").between(1, 5)
+    valid = present & F.coalesce(in_range, F.lit(False))
+    clean = ratings.where(valid).select(*cols).distinct()
+    reason = (F.when(~present, "missing key or time")
+              .when(F.col("rating").isNull(), "missing rating")
+              .otherwise("rating outside 1..5"))
+    rejects = ratings.where(~valid).select(*cols, reason.alias("reason"))
+    return clean, rejects
+
+
+def ingest_ratings(spark: SparkSession, ratings: DataFrame, target: str) -> DataFrame:
+    """Store clean ratings partitioned by the UTC year of ``ts``, and the rejects; rerun replaces."""
+    clean, rejects = clean_ratings(ratings)
+    store_and_reload(spark, rejects, f"{target}_rejects")
+    with_year = clean.withColumn("year", F.year(F.timestamp_seconds("ts")))
+    return store_and_reload(spark, with_year, target, partition_by=["year"]).select(*clean.columns)
+
+
 # ---------------------------------------------------------------- similarity
 
 
@@ -256,6 +283,10 @@ def approx_distinct_raters_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_distinct_raters(_ratings(spark, data_dir))
 
 
+def ingest_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest_ratings(spark, _ratings(spark, data_dir), f"{output_dir(spark)}/ratings_clean")
+
+
 def movie_cosine_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return movie_cosine_pairs(_ratings(spark, data_dir))
 
@@ -303,3 +334,183 @@ def write_sorted_similarities_job(spark: SparkSession, data_dir: str,
     write_sorted_text(pairs, out or f"{output_dir(spark)}/sorted_similarities",
                       ["movie1", "movie2"], ["movie1", "movie2", "score", "support"])
     return pairs
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each statement states a job's result over the stored tables, registered as views under
+# their own names; the tests compare the job with it.
+
+RATING_HISTOGRAM_SQL = "SELECT rating, COUNT(*) AS n FROM ratings GROUP BY rating"
+
+MOVIE_POPULARITY_SQL = "SELECT movie_id, COUNT(*) AS n FROM ratings GROUP BY movie_id"
+
+TOP_MOVIES_SQL = """
+SELECT movie_id, COUNT(*) AS n FROM ratings GROUP BY movie_id
+ORDER BY n DESC, movie_id LIMIT 20
+"""
+
+MOVIE_DICTIONARY_SQL = "SELECT movie_id, MAX(title) AS title FROM movies GROUP BY movie_id"
+
+MOVIE_POPULARITY_NAMED_SQL = """
+WITH d AS (SELECT movie_id, MAX(title) AS title FROM movies GROUP BY movie_id),
+     c AS (SELECT movie_id, COUNT(*) AS n FROM ratings GROUP BY movie_id)
+SELECT c.movie_id, d.title, c.n FROM c LEFT JOIN d USING (movie_id)
+"""
+
+USER_ACTIVITY_SQL = """
+SELECT user_id, COUNT(*) AS n_rows, COUNT(DISTINCT movie_id) AS n_movies,
+       MIN(ts) AS first_ts, MAX(ts) AS last_ts
+FROM ratings GROUP BY user_id
+"""
+
+DISTINCT_RATERS_SQL = """
+SELECT movie_id, COUNT(*) AS n_rows, COUNT(DISTINCT user_id) AS n_users
+FROM ratings GROUP BY movie_id
+"""
+
+TOP_RATED_MOVIES_SQL = """
+WITH s AS (SELECT movie_id, AVG(rating) AS mean_rating, COUNT(*) AS n FROM ratings
+           WHERE rating BETWEEN 1 AND 5 GROUP BY movie_id HAVING COUNT(*) >= 100),
+     d AS (SELECT movie_id, MAX(title) AS title FROM movies GROUP BY movie_id),
+     t AS (SELECT * FROM s ORDER BY mean_rating DESC, n DESC, movie_id LIMIT 20)
+SELECT t.movie_id, d.title, t.mean_rating, t.n FROM t LEFT JOIN d USING (movie_id)
+"""
+
+GENRE_POPULARITY_SQL = """
+WITH g AS (SELECT DISTINCT movie_id, UNNEST(genres) AS genre FROM movies)
+SELECT genre, COUNT(*) AS n_ratings, COUNT(DISTINCT r.movie_id) AS n_movies
+FROM ratings r JOIN g USING (movie_id) GROUP BY genre
+"""
+
+INGEST_RATINGS_SQL = """
+SELECT DISTINCT user_id, movie_id, rating, ts FROM ratings
+WHERE rating BETWEEN 1 AND 5 AND user_id IS NOT NULL AND movie_id IS NOT NULL
+  AND ts IS NOT NULL
+"""
+
+COLUMN_REDUCTIONS_SQL = """
+SELECT movie_id, MIN(rating) AS min_rating, MAX(rating) AS max_rating,
+       CAST(SUM(rating) AS BIGINT) AS sum_rating, PRODUCT(rating) AS product_rating
+FROM ratings WHERE rating BETWEEN 1 AND 5 GROUP BY movie_id
+"""
+
+ORDERED_FOLD_SQL = """
+SELECT user_id,
+       CAST(2 * ARG_MIN(rating, (ts, movie_id, rating)) - SUM(rating) AS BIGINT) AS fold_value,
+       COUNT(*) AS n
+FROM ratings WHERE rating BETWEEN 1 AND 5 GROUP BY user_id
+"""
+
+_CO_RATINGS = """
+SELECT a.movie_id AS movie1, b.movie_id AS movie2,
+       CAST(a.rating AS BIGINT) AS x, CAST(b.rating AS BIGINT) AS y
+FROM ratings a JOIN ratings b ON a.user_id = b.user_id AND a.movie_id < b.movie_id
+"""
+
+MOVIE_COSINE_PAIRS_SQL = f"""
+WITH p AS ({_CO_RATINGS} WHERE a.rating IS NOT NULL AND b.rating IS NOT NULL),
+     s AS (SELECT movie1, movie2, CAST(SUM(x * y) AS DOUBLE) AS sxy,
+                  SQRT(CAST(SUM(x * x) AS DOUBLE)) * SQRT(CAST(SUM(y * y) AS DOUBLE)) AS den,
+                  COUNT(*) AS support
+           FROM p GROUP BY movie1, movie2)
+SELECT movie1, movie2, CASE WHEN den = 0 THEN 0.0 ELSE sxy / den END AS score, support FROM s
+"""
+
+MOVIE_COSINE_NULLABLE_SQL = f"""
+WITH p AS ({_CO_RATINGS}),
+     s AS (SELECT movie1, movie2,
+                  CAST(SUM(CASE WHEN y IS NOT NULL THEN x * y END) AS DOUBLE) AS sxy,
+                  SQRT(CAST(SUM(CASE WHEN y IS NOT NULL THEN x * x END) AS DOUBLE))
+                  * SQRT(CAST(SUM(CASE WHEN x IS NOT NULL THEN y * y END) AS DOUBLE)) AS den,
+                  COUNT(x * y) AS support
+           FROM p GROUP BY movie1, movie2)
+SELECT movie1, movie2, CASE WHEN den = 0 OR support = 0 THEN NULL ELSE sxy / den END AS score,
+       support FROM s
+"""
+
+MOVIE_PEARSON_PAIRS_SQL = f"""
+WITH p AS ({_CO_RATINGS} WHERE a.rating IS NOT NULL AND b.rating IS NOT NULL AND a.rating > 3),
+     s AS (SELECT movie1, movie2, CAST(COUNT(*) AS HUGEINT) AS n, CAST(SUM(x) AS HUGEINT) AS sx,
+                  CAST(SUM(y) AS HUGEINT) AS sy, CAST(SUM(x * y) AS HUGEINT) AS sxy,
+                  CAST(SUM(x * x) AS HUGEINT) AS sxx, CAST(SUM(y * y) AS HUGEINT) AS syy
+           FROM p GROUP BY movie1, movie2),
+     v AS (SELECT movie1, movie2, n, CAST(ABS(n * sxy - sx * sy) AS DOUBLE) AS num,
+                  SQRT(CAST(n * sxx - sx * sx AS DOUBLE)) * SQRT(CAST(n * syy - sy * sy AS DOUBLE)) AS den
+           FROM s)
+SELECT movie1, movie2, CASE WHEN den = 0 THEN NULL ELSE num / den END AS score,
+       CAST(n AS BIGINT) AS support FROM v
+"""
+
+WRITE_SORTED_SIMILARITIES_SQL = MOVIE_COSINE_PAIRS_SQL
+
+_PARTNERS = """
+SELECT movie1 AS movie_id, movie2 AS partner_id, score, support FROM pairs
+UNION ALL SELECT movie2, movie1, score, support FROM pairs
+"""
+
+SIMILAR_MOVIES_COSINE_SQL = f"""
+WITH pairs AS ({MOVIE_COSINE_PAIRS_SQL}),
+     q AS (SELECT * FROM ({_PARTNERS}) WHERE movie_id = {DEFAULT_TARGET_MOVIE}
+           AND score > 0.97 AND support > 50
+           ORDER BY score DESC, support DESC, partner_id LIMIT 10),
+     d AS (SELECT movie_id, MAX(title) AS title FROM movies GROUP BY movie_id)
+SELECT q.partner_id AS movie_id, d.title, q.score, q.support
+FROM q LEFT JOIN d ON d.movie_id = q.partner_id
+"""
+
+SIMILAR_MOVIES_PEARSON_SQL = f"""
+WITH pairs AS ({MOVIE_PEARSON_PAIRS_SQL}),
+     q AS (SELECT * FROM ({_PARTNERS}) WHERE movie_id = {DEFAULT_TARGET_MOVIE}
+           AND score > 0.0 AND support > 50
+           ORDER BY score DESC, support DESC, partner_id LIMIT 10),
+     d AS (SELECT movie_id, MAX(title) AS title FROM movies GROUP BY movie_id)
+SELECT q.partner_id AS movie_id, d.title, q.score, q.support
+FROM q LEFT JOIN d ON d.movie_id = q.partner_id
+"""
+
+SIMILAR_MOVIES_ALL_SQL = f"""
+WITH pairs AS ({MOVIE_COSINE_PAIRS_SQL}),
+     q AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY movie_id
+                                        ORDER BY score DESC, support DESC, partner_id) AS rank_no
+           FROM ({_PARTNERS}) WHERE score > 0.97 AND support > 50)
+SELECT movie_id, CAST(rank_no AS INTEGER) AS rank_no, partner_id, score, support
+FROM q WHERE rank_no <= 10
+"""
+
+USER_RECOMMENDATIONS_SQL = f"""
+WITH pairs AS ({MOVIE_COSINE_PAIRS_SQL}),
+     sims AS (SELECT movie_id AS rated, partner_id AS candidate, score AS sim
+              FROM ({_PARTNERS}) WHERE score > 0.97 AND support > 50),
+     cur AS (SELECT user_id, movie_id, ARG_MAX(rating, (ts, rating)) AS rating FROM ratings
+             WHERE rating BETWEEN 1 AND 5 GROUP BY user_id, movie_id),
+     seen AS (SELECT DISTINCT user_id, movie_id FROM ratings),
+     agg AS (SELECT c.user_id, s.candidate AS movie_id, SUM(s.sim * c.rating) AS num,
+                    SUM(s.sim) AS weight
+             FROM cur c JOIN sims s ON s.rated = c.movie_id GROUP BY c.user_id, s.candidate),
+     fresh AS (SELECT a.* FROM agg a ANTI JOIN seen USING (user_id, movie_id)),
+     ranked AS (SELECT user_id, movie_id, num / weight AS pred, weight,
+                       ROW_NUMBER() OVER (PARTITION BY user_id
+                                          ORDER BY ROUND(num / weight, 9) DESC, ROUND(weight, 9) DESC,
+                                                   movie_id) AS rank_no
+                FROM fresh)
+SELECT user_id, CAST(rank_no AS INTEGER) AS rank_no, movie_id, pred, weight
+FROM ranked WHERE rank_no <= 10
+"""
+
+RATINGS_LATEST_MERGE_SQL = """
+SELECT user_id, movie_id, ARG_MAX(rating, (ts, rating)) AS rating, MAX(ts) AS ts
+FROM ratings WHERE rating BETWEEN 1 AND 5 GROUP BY user_id, movie_id
+"""
+
+STREAM_RATING_HISTOGRAM_SQL = RATING_HISTOGRAM_SQL
+
+STREAM_MOVIE_POPULARITY_DAILY_SQL = """
+SELECT CAST(EPOCH_MS(ts * 1000) AS DATE) AS rating_day, movie_id, COUNT(*) AS n
+FROM ratings GROUP BY rating_day, movie_id
+"""
+
+STREAM_RATINGS_DEDUP_SQL = "SELECT DISTINCT user_id, movie_id, rating, ts FROM ratings"
+
+READ_RATINGS_TSV_SQL = "SELECT user_id, movie_id, rating, ts FROM ratings"
+
+READ_MOVIES_PIPE_LATIN1_SQL = "SELECT movie_id, title FROM movies"

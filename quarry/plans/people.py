@@ -143,3 +143,50 @@ def string_transforms_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_people_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_people(spark, _people(spark, data_dir), f"{output_dir(spark)}/people_clean")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+FRIENDS_BY_AGE_TRUNCATED_SQL = """
+SELECT age, CASE WHEN COUNT(num_friends) > 0
+                 THEN CAST(SUM(num_friends) // COUNT(num_friends) AS BIGINT) END AS mean
+FROM people GROUP BY age
+"""
+
+FRIENDS_BY_AGE_SQL = """
+SELECT age, CASE WHEN COUNT(num_friends) > 0
+                 THEN SIGN(SUM(num_friends)) * ((200 * ABS(SUM(num_friends)) + COUNT(num_friends))
+                      // (2 * COUNT(num_friends))) / 100.0 END AS mean
+FROM people GROUP BY age
+"""
+
+TEENAGERS_SQL_SQL = "SELECT id, name, age, num_friends FROM people WHERE age BETWEEN 13 AND 19"
+
+PEOPLE_NAMES_SQL = "SELECT name FROM people"
+
+PEOPLE_UNDER_AGE_SQL = "SELECT name, age FROM people WHERE age < 21"
+
+PEOPLE_COUNT_BY_AGE_SQL = "SELECT age, COUNT(*) AS n FROM people GROUP BY age"
+
+PEOPLE_AGE_SHIFT_SQL = "SELECT name, age + 10 AS shifted_age FROM people"
+
+STRING_TRANSFORMS_SQL = """
+SELECT id, UPPER(name) AS name_upper, REVERSE(name) AS name_reversed,
+       PRINTF('%05d', id) AS id_padded,
+       CASE WHEN num_friends IS NOT NULL THEN PRINTF('%.2f', CAST(num_friends AS DOUBLE)) END
+           AS friends_fixed
+FROM people
+"""
+
+INGEST_PEOPLE_SQL = """
+WITH one AS (SELECT DISTINCT id, name, age, num_friends FROM people)
+SELECT id, NULLIF(REGEXP_REPLACE(name, '^\\s+|\\s+$', '', 'g'), '') AS name,
+       CASE WHEN age BETWEEN 1 AND 120 THEN age END AS age, num_friends
+FROM one
+"""
+
+READ_PEOPLE_CSV_SQL = "SELECT id, name, age, num_friends FROM people"
+
+READ_PEOPLE_CSV_HEADER_SQL = """
+SELECT CAST(id AS INTEGER) AS "ID", name, age, num_friends AS "numFriends" FROM people
+"""

@@ -51,13 +51,11 @@ def station_temperature_range(readings: DataFrame) -> DataFrame:
     per_station = valid.groupBy("station_id").agg(
         F.min(F.when(F.col("measure") == TMIN, F.col("obs_value"))).alias("lo"),
         F.max(F.when(F.col("measure") == TMAX, F.col("obs_value"))).alias("hi"))
-    # The spread is taken on exact values: (hi - lo) tenths are 0.18 * (hi - lo) degrees F.
-    spread = (((F.col("hi") - F.col("lo")).cast("decimal(20,0)") * 18) / 100).cast("double")
-    return per_station.select(
+    both = per_station.select(
         "station_id",
         tenths_celsius_to_fahrenheit("lo").alias("tmin_f"),
-        tenths_celsius_to_fahrenheit("hi").alias("tmax_f"),
-        spread.alias("range_f"))
+        tenths_celsius_to_fahrenheit("hi").alias("tmax_f"))
+    return both.withColumn("range_f", F.col("tmax_f") - F.col("tmin_f"))
 
 
 def recode_with_default(readings: DataFrame) -> DataFrame:
@@ -144,3 +142,60 @@ def ingest_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_temperature_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_temperature_quantiles(_readings(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_VALID = "obs_value IS NOT NULL AND obs_value <> -9999"
+
+STATION_MIN_TEMPERATURE_SQL = f"""
+WITH s AS (SELECT station_id, (MIN(obs_value) * 18 + 3200) / 100.0 AS temp_f FROM readings
+           WHERE measure = 'TMIN' AND {_VALID} GROUP BY station_id)
+SELECT station_id, temp_f, PRINTF('%.2f F', temp_f) AS label FROM s
+"""
+
+STATION_MAX_TEMPERATURE_SQL = f"""
+WITH s AS (SELECT station_id, (MAX(obs_value) * 18 + 3200) / 100.0 AS temp_f FROM readings
+           WHERE measure = 'TMAX' AND {_VALID} GROUP BY station_id)
+SELECT station_id, temp_f, PRINTF('%.2f F', temp_f) AS label FROM s
+"""
+
+STATION_TEMPERATURE_RANGE_SQL = f"""
+WITH s AS (SELECT station_id,
+                  MIN(CASE WHEN measure = 'TMIN' THEN obs_value END) AS lo,
+                  MAX(CASE WHEN measure = 'TMAX' THEN obs_value END) AS hi
+           FROM readings WHERE measure IN ('TMIN', 'TMAX') AND {_VALID} GROUP BY station_id)
+SELECT station_id, (lo * 18 + 3200) / 100.0 AS tmin_f, (hi * 18 + 3200) / 100.0 AS tmax_f,
+       (hi * 18 + 3200) / 100.0 - (lo * 18 + 3200) / 100.0 AS range_f
+FROM s
+"""
+
+RECODE_WITH_DEFAULT_SQL = """
+SELECT measure,
+       CASE measure WHEN 'TMAX' THEN 'maximum temperature' WHEN 'TMIN' THEN 'minimum temperature'
+                    WHEN 'PRCP' THEN 'precipitation' WHEN 'SNOW' THEN 'snowfall'
+                    WHEN 'SNWD' THEN 'snow depth' ELSE 'Unknown' END AS label,
+       COUNT(*) AS n
+FROM readings GROUP BY measure
+"""
+
+INGEST_READINGS_SQL = f"""
+WITH n AS (SELECT station_id, obs_date, UPPER(TRIM(measure)) AS measure, obs_value, q_flag,
+                  loaded_at FROM readings WHERE {_VALID})
+SELECT station_id, STRPTIME(CAST(obs_date AS VARCHAR), '%Y%m%d')::DATE AS obs_date, measure,
+       ARG_MAX(obs_value, (loaded_at, obs_value)) AS obs_value,
+       ARG_MAX(q_flag, (loaded_at, obs_value)) AS q_flag, MAX(loaded_at) AS loaded_at
+FROM n GROUP BY station_id, obs_date, measure
+"""
+
+STREAM_STATION_DAILY_EXTREMES_SQL = f"""
+SELECT station_id, STRPTIME(CAST(obs_date AS VARCHAR), '%Y%m%d')::DATE AS obs_date,
+       MIN(CASE WHEN measure = 'TMIN' THEN obs_value END) AS tmin,
+       MAX(CASE WHEN measure = 'TMAX' THEN obs_value END) AS tmax
+FROM readings WHERE measure IN ('TMIN', 'TMAX') AND {_VALID}
+GROUP BY station_id, obs_date
+"""
+
+PARSE_READING_FIELDS_SQL = "SELECT station_id, obs_date, measure, obs_value FROM readings"
+
+READ_READINGS_CSV_SQL = PARSE_READING_FIELDS_SQL

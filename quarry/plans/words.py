@@ -111,3 +111,55 @@ def extract_number_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_top_words(_lines(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# Trailing separators are stripped first, as in the tokenisers above.
+_NORMALIZED_TOKENS = """
+CASE WHEN line = '' THEN ['']
+     WHEN REGEXP_REPLACE(line, '[^A-Za-z0-9_]+$', '') = '' THEN []::VARCHAR[]
+     ELSE REGEXP_SPLIT_TO_ARRAY(REGEXP_REPLACE(line, '[^A-Za-z0-9_]+$', ''), '[^A-Za-z0-9_]+')
+END
+"""
+
+_RAW_TOKENS = """
+CASE WHEN line = '' THEN ['']
+     WHEN REGEXP_REPLACE(line, ' +$', '') = '' THEN []::VARCHAR[]
+     ELSE STRING_SPLIT(REGEXP_REPLACE(line, ' +$', ''), ' ')
+END
+"""
+
+_NORMALIZED_WORDS = (f"SELECT book_id, LOWER(UNNEST({_NORMALIZED_TOKENS})) AS word "
+                     "FROM book_lines")
+
+WORD_COUNT_RAW_SQL = f"""
+WITH w AS (SELECT UNNEST({_RAW_TOKENS}) AS word FROM book_lines)
+SELECT word, COUNT(*) AS n FROM w GROUP BY word
+"""
+
+WORD_COUNT_NORMALIZED_SQL = f"""
+WITH w AS ({_NORMALIZED_WORDS}) SELECT word, COUNT(*) AS n FROM w GROUP BY word
+"""
+
+WORD_COUNT_SORTED_SQL = WORD_COUNT_NORMALIZED_SQL
+
+WORD_COUNT_NONEMPTY_SQL = f"""
+WITH w AS ({_NORMALIZED_WORDS}) SELECT word, COUNT(*) AS n FROM w WHERE word <> '' GROUP BY word
+"""
+
+STREAM_WORD_COUNT_SQL = WORD_COUNT_NONEMPTY_SQL
+
+TOP_WORDS_BY_BOOK_SQL = f"""
+WITH w AS ({_NORMALIZED_WORDS}),
+     c AS (SELECT book_id, word, COUNT(*) AS n FROM w WHERE word <> '' GROUP BY book_id, word),
+     r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY book_id ORDER BY n DESC, word) AS rank_no
+           FROM c)
+SELECT book_id, CAST(rank_no AS INTEGER) AS rank_no, word, n FROM r WHERE rank_no <= 10
+"""
+
+EXTRACT_NUMBER_SQL = """
+SELECT book_id, line_no,
+       TRY_CAST(NULLIF(REGEXP_EXTRACT(line, '^.* ([0-9]+)', 1), '') AS BIGINT) AS extracted
+FROM book_lines
+"""
