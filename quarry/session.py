@@ -17,11 +17,18 @@ OUTPUT_DIR_KEY = "quarry.output.dir"
 
 
 def build_session(app_name: str = "quarry", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Create or fetch a session with the settings every job relies on."""
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
+    """Create or fetch a session with the settings every job relies on.
+
+    ``driver_memory`` matters in local mode, where every task runs inside the driver JVM; it
+    only takes effect when this call starts the JVM.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     builder = (
         builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
