@@ -26,7 +26,7 @@ from quarry.operators.counting import top_k_per_group
 @dataclass(frozen=True)
 class RatingModelParams:
     rank: int = 12
-    max_iter: int = 12
+    max_iter: int = 10
     reg: float = 0.08
     bias_damping: float = 5.0
     seed: int = 7
@@ -108,7 +108,7 @@ def item_factors(ratings: DataFrame, params: RatingModelParams = RatingModelPara
 
 
 def similar_by_factors(factors: DataFrame, k: int = 10, min_cosine: float = 0.5,
-                       bucket_length: float = 0.1, tables: int = 4, seed: int = 11) -> DataFrame:
+                       bucket_length: float = 0.05, tables: int = 4, seed: int = 11) -> DataFrame:
     """Per movie, up to ``k`` partners with the highest factor cosine above ``min_cosine``.
 
     For unit vectors, cosine c and Euclidean distance d satisfy d^2 = 2 - 2c, so a distance
