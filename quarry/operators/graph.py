@@ -104,8 +104,6 @@ def separation(spark: SparkSession, listings: DataFrame, source: int, target: in
     answer is the shortest cycle through it.
     """
     weighted = listings.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
-    into_target = (weighted.where(F.col("dst") == target)
-                   .select("src", "mult"))
     levels = f"{state_dir}/levels"
     last = _last_step(spark, state_dir)
     if last is None:
@@ -114,7 +112,8 @@ def separation(spark: SparkSession, listings: DataFrame, source: int, target: in
         _record(spark, state_dir, 0, 1)
         last = (0, 1)
     level, size = last
-    graph = _prepared_edges(weighted)
+    graph = weighted.select("src", "dst", "mult").repartition("src").persist()
+    into_target = graph.where(F.col("dst") == target).select("src", "mult")
     try:
         while size > 0 and level < max_depth:
             stored = spark.read.parquet(levels)

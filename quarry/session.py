@@ -8,7 +8,6 @@ shared folder the cluster names in ``spark.checkpoint.dir``; stored result table
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -46,8 +45,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Taken from ``spark.checkpoint.dir`` (or a directory already set on the context). Only
-    when neither is set, as in a local test session, a fresh scratch folder is created and
-    registered so that ``DataFrame.checkpoint`` works.
+    when neither is set and the session runs in local mode, as in tests, a fresh scratch folder
+    is created and registered. On a cluster an unset directory is an error: progress kept on
+    one machine's disk would not survive the loss of that machine.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -55,6 +55,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     conf = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not conf:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         conf = tempfile.mkdtemp(prefix="quarry-ckpt-")
     sc.setCheckpointDir(conf)
     return (sc.getCheckpointDir() or conf).rstrip("/")
@@ -74,12 +76,3 @@ def state_key(*parts: object) -> str:
     """A short stable folder name for a job's state, derived from its inputs and settings."""
     text = "|".join(str(p) for p in parts)
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that local paths can be compared in tests."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)
