@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # A run of characters that are not ASCII word characters (letters, digits, underscore).
 NON_WORD_RUN = r"[^A-Za-z0-9_]+"
+WORD_CHAR = r"[A-Za-z0-9_]"
 SINGLE_SPACE = " "
 WHITESPACE_RUN = r"\s+"
 
@@ -25,9 +26,9 @@ def split_dropping_trailing(text: Column | str, pattern: str) -> Column:
     text = _col(text)
     stripped = F.regexp_replace(text, f"(?:{pattern})+$", "")
     return (
-        F.when(text == "", F.array(F.lit("")))
-        .when(stripped == "", F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, pattern, -1))
+        F.when(stripped != "", F.split(stripped, pattern, -1))
+        .when(text == "", F.array(F.lit("")))
+        .otherwise(F.array().cast("array<string>"))
     )
 
 
@@ -36,9 +37,29 @@ def split_keeping_all(text: Column | str, separator: str = SINGLE_SPACE) -> Colu
     return F.split(_col(text), separator, -1)
 
 
+def split_runs_dropping_trailing(text: Column | str, run_pattern: str, token_char: str
+                                 ) -> Column:
+    """``split_dropping_trailing`` for a pattern that matches maximal runs of separators.
+
+    Splitting at maximal runs can leave an empty token only first (a leading run) or last (a
+    trailing run). So the result is the split with its empty tokens removed, preceded by one
+    empty token when the text is empty or starts with a run followed by a token character
+    (``token_char`` matches one non-separator). Each part is computed once.
+    """
+    text = _col(text)
+    lead = F.when((text == "") | text.rlike(f"^(?:{run_pattern}){token_char}"),
+                  F.array(F.lit(""))).otherwise(F.array().cast("array<string>"))
+    return F.concat(lead, F.array_remove(F.split(text, run_pattern, -1), ""))
+
+
 def normalized_words(text: Column | str) -> Column:
-    """Lower-cased tokens split on runs of non-ASCII-word characters (trailing empties dropped)."""
-    return F.transform(split_dropping_trailing(text, NON_WORD_RUN), lambda w: F.lower(w))
+    """Lower-cased tokens split on runs of non-ASCII-word characters (trailing empties dropped).
+
+    Tokens hold only ASCII letters, digits and underscore, so ``lower`` on each token only
+    changes ASCII letters. (Lower-casing the whole line first would not be the same: some
+    non-ASCII capitals lower-case to ASCII letters.)
+    """
+    return F.transform(split_runs_dropping_trailing(text, NON_WORD_RUN, WORD_CHAR), F.lower)
 
 
 def raw_words(text: Column | str) -> Column:

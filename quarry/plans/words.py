@@ -33,7 +33,9 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def words(lines: DataFrame, normalized: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per word occurrence, in column ``word``."""
     split = normalized_words("line") if normalized else raw_words("line")
-    return lines.select(*keep, F.explode(split).alias("word"))
+    # The token array is projected before it is exploded, so it is computed once per line.
+    return (lines.select(*keep, split.alias("tokens"))
+            .select(*keep, F.explode("tokens").alias("word")))
 
 
 def word_count_raw(lines: DataFrame) -> DataFrame:
