@@ -138,6 +138,29 @@ def ordered_fold(ratings: DataFrame) -> DataFrame:
                             "rating").select("user_id", "fold_value", "n")
 
 
+def ratings_by_year(ratings: DataFrame) -> DataFrame:
+    """Per UTC year of ``ts``: all rating rows, valid (1-5) rows, their mean, and active users
+    and movies, oldest year first."""
+    year = F.year(F.timestamp_seconds("ts")).alias("year")
+    valid = F.when(F.col("rating").between(1, 5), F.col("rating"))
+    per_user = ratings.groupBy(year, "user_id", "movie_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.count(valid).alias("valid"),
+        F.sum(valid).alias("total"))
+    users = per_user.groupBy("year", "user_id").agg(F.sum("rows").alias("rows"),
+                                                     F.sum("valid").alias("valid"),
+                                                     F.sum("total").alias("total"))
+    movies_ = per_user.groupBy("year", "movie_id").agg(F.lit(1).alias("one"))
+    by_year = users.groupBy("year").agg(
+        F.sum("rows").cast("bigint").alias("n_rows"), F.sum("valid").cast("bigint").alias("n_valid"),
+        F.sum("total").cast("bigint").alias("total"), F.count(F.lit(1)).alias("n_users"))
+    n_movies = movies_.groupBy("year").agg(F.count(F.lit(1)).alias("n_movies"))
+    return (by_year.join(n_movies, "year")
+            .select("year", "n_rows", "n_valid",
+                    F.when(F.col("n_valid") > 0, F.col("total") / F.col("n_valid"))
+                    .alias("mean_rating"), "n_users", "n_movies")
+            .orderBy("year"))
+
+
 def approx_distinct_raters(ratings: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct users per movie from a mergeable HyperLogLog sketch per movie.
 
@@ -279,6 +302,10 @@ def ordered_fold_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ordered_fold(_ratings(spark, data_dir))
 
 
+def ratings_by_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ratings_by_year(_ratings(spark, data_dir))
+
+
 def approx_distinct_raters_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_distinct_raters(_ratings(spark, data_dir))
 
@@ -514,3 +541,11 @@ STREAM_RATINGS_DEDUP_SQL = "SELECT DISTINCT user_id, movie_id, rating, ts FROM r
 READ_RATINGS_TSV_SQL = "SELECT user_id, movie_id, rating, ts FROM ratings"
 
 READ_MOVIES_PIPE_LATIN1_SQL = "SELECT movie_id, title FROM movies"
+
+RATINGS_BY_YEAR_SQL = """
+SELECT YEAR(EPOCH_MS(ts * 1000)) AS year, COUNT(*) AS n_rows,
+       COUNT(CASE WHEN rating BETWEEN 1 AND 5 THEN 1 END) AS n_valid,
+       AVG(CASE WHEN rating BETWEEN 1 AND 5 THEN rating END) AS mean_rating,
+       COUNT(DISTINCT user_id) AS n_users, COUNT(DISTINCT movie_id) AS n_movies
+FROM ratings GROUP BY year
+"""

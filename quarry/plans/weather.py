@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry import tables
-from quarry.functions.numeric import tenths_celsius_to_fahrenheit, two_decimals
+from quarry.functions.numeric import mean_rounded, tenths_celsius_to_fahrenheit, two_decimals
 from quarry.functions.recode import MEASURE_LABELS, recode
 from quarry.operators.counting import value_counts
 from quarry.session import output_dir
@@ -116,6 +116,28 @@ def approx_temperature_quantiles(readings: DataFrame, accuracy: int = QUANTILE_A
                     F.col("q")[1].cast("int").alias("p90")))
 
 
+def station_monthly_means(readings: DataFrame) -> DataFrame:
+    """Per station and calendar month, the mean valid TMIN and TMAX in °F (2 places) and counts.
+
+    Means are taken over exact integer sums of tenths, then converted once per group:
+    mean °F = (18 * sum + 3200 * n) / (100 * n), rounded half away from zero in integers.
+    """
+    valid = readings.where(F.col("measure").isin(TMIN, TMAX) & has_value())
+    month = (F.col("obs_date") / 100).cast("int")
+
+    def mean_f(kind: str) -> Column:
+        v = F.when(F.col("measure") == kind, F.col("obs_value").cast("bigint"))
+        n = F.count(v)
+        # The mean in hundredths of a degree F is (18 * sum + 3200 * n) / n, rounded exactly.
+        hundredths = mean_rounded(F.sum(v) * 18 + n * 3200, n, 0)
+        return hundredths / 100.0
+
+    return (valid.groupBy("station_id", month.alias("month"))
+            .agg(mean_f(TMIN).alias("tmin_mean_f"), mean_f(TMAX).alias("tmax_mean_f"),
+                 F.count(F.when(F.col("measure") == TMIN, 1)).alias("n_tmin"),
+                 F.count(F.when(F.col("measure") == TMAX, 1)).alias("n_tmax")))
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 
@@ -140,6 +162,10 @@ def ingest_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
                            f"{output_dir(spark)}/readings_clean")
 
 
+def station_monthly_means_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return station_monthly_means(_readings(spark, data_dir))
+
+
 def approx_temperature_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_temperature_quantiles(_readings(spark, data_dir))
 
@@ -199,3 +225,22 @@ GROUP BY station_id, obs_date
 PARSE_READING_FIELDS_SQL = "SELECT station_id, obs_date, measure, obs_value FROM readings"
 
 READ_READINGS_CSV_SQL = PARSE_READING_FIELDS_SQL
+
+STATION_MONTHLY_MEANS_SQL = f"""
+WITH g AS (SELECT station_id, CAST(obs_date // 100 AS INTEGER) AS month,
+                  SUM(CASE WHEN measure = 'TMIN' THEN obs_value END) AS s_min,
+                  COUNT(CASE WHEN measure = 'TMIN' THEN 1 END) AS n_tmin,
+                  SUM(CASE WHEN measure = 'TMAX' THEN obs_value END) AS s_max,
+                  COUNT(CASE WHEN measure = 'TMAX' THEN 1 END) AS n_tmax
+           FROM readings WHERE measure IN ('TMIN', 'TMAX') AND {_VALID}
+           GROUP BY station_id, month),
+     h AS (SELECT *, 18 * s_min + 3200 * n_tmin AS h_min, 18 * s_max + 3200 * n_tmax AS h_max
+           FROM g)
+SELECT station_id, month,
+       CASE WHEN n_tmin > 0 THEN SIGN(h_min) * ((2 * ABS(h_min) + n_tmin) // (2 * n_tmin)) / 100.0
+       END AS tmin_mean_f,
+       CASE WHEN n_tmax > 0 THEN SIGN(h_max) * ((2 * ABS(h_max) + n_tmax) // (2 * n_tmax)) / 100.0
+       END AS tmax_mean_f,
+       n_tmin, n_tmax
+FROM h
+"""
