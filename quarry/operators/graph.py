@@ -12,7 +12,7 @@ its frontier; Spark broadcasts a frontier that is small at run time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -53,6 +53,16 @@ def _write_step(df: DataFrame, path: str, part_col: str) -> None:
      .partitionBy(part_col).parquet(path))
 
 
+def _write_counted(df: DataFrame, path: str, part_col: str, counted,
+                   drop: tuple[str, ...] = ()) -> int:
+    """Write a step (without the ``drop`` columns) and return how many of its rows have a
+    non-NULL ``counted``, gathered during the write itself rather than by a second pass. A
+    retried task can only raise the figure, and callers only compare it with zero."""
+    obs = Observation()
+    _write_step(df.observe(obs, F.count(counted).alias("n")).drop(*drop), path, part_col)
+    return int(obs.get["n"])
+
+
 def _prepared_edges(edges: DataFrame) -> DataFrame:
     return edges.select("src", "dst").repartition("src").persist()
 
@@ -84,8 +94,8 @@ def bfs_distances(spark: SparkSession, edges: DataFrame, source: int, state_dir:
                        .select(F.col("dst").alias("id")).distinct()
                        .join(stored.select("id"), "id", "left_anti"))
             level += 1
-            _write_step(reached.withColumn("distance", F.lit(level)), levels, "distance")
-            size = spark.read.parquet(levels).where(F.col("distance") == level).count()
+            size = _write_counted(reached.withColumn("distance", F.lit(level)), levels,
+                                  "distance", F.lit(1))
             _record(spark, state_dir, level, size)
             done_now += 1
     finally:
@@ -126,8 +136,8 @@ def separation(spark: SparkSession, listings: DataFrame, source: int, target: in
                        .select(F.col("dst").alias("id")).distinct()
                        .join(stored.select("id"), "id", "left_anti"))
             level += 1
-            _write_step(reached.withColumn("distance", F.lit(level)), levels, "distance")
-            size = spark.read.parquet(levels).where(F.col("distance") == level).count()
+            size = _write_counted(reached.withColumn("distance", F.lit(level)), levels,
+                                  "distance", F.lit(1))
             _record(spark, state_dir, level, size)
     finally:
         graph.unpersist()
@@ -164,16 +174,14 @@ def connected_components(spark: SparkSession, edges: DataFrame, vertex_ids: Data
             nbr = (graph.join(labels, graph["src"] == labels["id"])
                    .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("nbr_label")))
             step = (labels.join(nbr, "id", "left")
-                    .select("id", F.least("label", F.coalesce("nbr_label", "label")).alias("label")))
+                    .select("id", F.col("label").alias("old"),
+                            F.least("label", F.coalesce("nbr_label", "label")).alias("label")))
             hop = step.select(F.col("id").alias("hid"), F.col("label").alias("hop_label"))
             jumped = (step.join(hop, step["label"] == hop["hid"])
-                      .select("id", F.least("label", "hop_label").alias("label")))
+                      .select("id", "old", F.least("label", "hop_label").alias("label")))
             rnd += 1
-            _write_step(jumped.withColumn("round", F.lit(rnd)), rounds, "round")
-            stored = spark.read.parquet(rounds)
-            new = stored.where(F.col("round") == rnd).select("id", F.col("label").alias("new"))
-            old = stored.where(F.col("round") == rnd - 1).select("id", F.col("label").alias("old"))
-            changed = new.join(old, "id").where(F.col("new") != F.col("old")).count()
+            changed = _write_counted(jumped.withColumn("round", F.lit(rnd)), rounds, "round",
+                                     F.when(F.col("label") != F.col("old"), 1), drop=("old",))
             _record(spark, state_dir, rnd, changed)
             done_now += 1
     finally:
