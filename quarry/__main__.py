@@ -68,7 +68,7 @@ def main(argv: list[str] | None = None) -> int:
 
     df = find_job(args.job)(spark, args.data_dir)
     if args.save:
-        df.write.mode("overwrite").parquet(args.save)
+        df.write.parquet(args.save)
     else:
         df.show(args.show, truncate=False)
     return 0

@@ -1,10 +1,11 @@
 """Graph operators over edge tables: degrees, breadth-first search and connected components.
 
 Iterative jobs keep their progress in a state folder under the cluster's shared checkpoint
-directory. Each level (or round) is written as its own partition and then recorded in a small
-progress table, so a job that is stopped resumes after the last recorded step, and rerunning
-a step overwrites only that step's partition. Reading a step back from storage also cuts the
-plan's lineage, so the plan of level 10 is as small as the plan of level 1.
+directory. Each level (or round) is appended as its own partition and then recorded in a small
+progress table, so a job that is stopped resumes after the last recorded step. Steps are
+deterministic, so a step that is written again only repeats identical rows, which readers
+collapse. Reading a step back from storage also cuts the plan's lineage, so the plan of level
+10 is as small as the plan of level 1.
 
 Edges are repartitioned by source once and cached for the run, so each level shuffles only
 its frontier; Spark broadcasts a frontier that is small at run time.
@@ -48,9 +49,9 @@ def _last_step(spark: SparkSession, state_dir: str) -> tuple[int, int] | None:
 
 
 def _write_step(df: DataFrame, path: str, part_col: str) -> None:
-    """Write (or rewrite) one step's partition of a state table, leaving the others alone."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(part_col).parquet(path))
+    """Append one step to a state table. Nothing is overwritten: a step written again after a
+    stop adds the same rows a second time, and every reader tolerates such repeats."""
+    df.write.mode("append").partitionBy(part_col).parquet(path)
 
 
 def _write_counted(df: DataFrame, path: str, part_col: str, counted,
@@ -88,8 +89,8 @@ def bfs_distances(spark: SparkSession, edges: DataFrame, source: int, state_dir:
     done_now = 0
     try:
         while size > 0 and level < max_depth and (stop_after is None or done_now < stop_after):
-            stored = spark.read.parquet(levels)
-            frontier = stored.where(F.col("distance") == level).select("id")
+            stored = spark.read.parquet(levels).where(F.col("distance") <= level)
+            frontier = stored.where(F.col("distance") == level).select("id").distinct()
             reached = (frontier.join(graph, frontier["id"] == graph["src"])
                        .select(F.col("dst").alias("id")).distinct()
                        .join(stored.select("id"), "id", "left_anti"))
@@ -101,7 +102,8 @@ def bfs_distances(spark: SparkSession, edges: DataFrame, source: int, state_dir:
     finally:
         graph.unpersist()
     return (spark.read.parquet(levels).where(F.col("distance") <= level)
-            .select(F.col("id").cast("bigint"), F.col("distance").cast("int")))
+            .groupBy(F.col("id").cast("bigint").alias("id"))
+            .agg(F.min("distance").cast("int").alias("distance")))
 
 
 def separation(spark: SparkSession, listings: DataFrame, source: int, target: int,
@@ -126,8 +128,8 @@ def separation(spark: SparkSession, listings: DataFrame, source: int, target: in
     into_target = graph.where(F.col("dst") == target).select("src", "mult")
     try:
         while size > 0 and level < max_depth:
-            stored = spark.read.parquet(levels)
-            frontier = stored.where(F.col("distance") == level).select("id")
+            stored = spark.read.parquet(levels).where(F.col("distance") <= level)
+            frontier = stored.where(F.col("distance") == level).select("id").distinct()
             hits = (frontier.join(into_target, frontier["id"] == into_target["src"])
                     .agg(F.sum("mult").alias("hits")).collect()[0]["hits"])
             if hits:
@@ -170,7 +172,8 @@ def connected_components(spark: SparkSession, edges: DataFrame, vertex_ids: Data
     done_now = 0
     try:
         while changed != 0 and rnd < max_rounds and (stop_after is None or done_now < stop_after):
-            labels = spark.read.parquet(rounds).where(F.col("round") == rnd).select("id", "label")
+            labels = (spark.read.parquet(rounds).where(F.col("round") == rnd)
+                      .groupBy("id").agg(F.min("label").alias("label")))
             nbr = (graph.join(labels, graph["src"] == labels["id"])
                    .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("nbr_label")))
             step = (labels.join(nbr, "id", "left")
@@ -187,4 +190,5 @@ def connected_components(spark: SparkSession, edges: DataFrame, vertex_ids: Data
     finally:
         graph.unpersist()
     return (spark.read.parquet(rounds).where(F.col("round") == rnd)
-            .select(F.col("id").cast("bigint"), F.col("label").cast("bigint").alias("component_id")))
+            .groupBy(F.col("id").cast("bigint").alias("id"))
+            .agg(F.min("label").cast("bigint").alias("component_id")))

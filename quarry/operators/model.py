@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.counting import top_k_per_group
+from quarry.sources.sinks import new_version
 
 
 @dataclass(frozen=True)
@@ -59,24 +60,27 @@ def _als(params: RatingModelParams, rating_col: str) -> ALS:
                coldStartStrategy="drop", seed=params.seed)
 
 
-def train_rating_model(spark: SparkSession, train: DataFrame, model_dir: str,
-                       params: RatingModelParams = RatingModelParams()) -> None:
-    """Fit biases and residual factors on ``train`` and store them under ``model_dir``."""
+def train_rating_model(spark: SparkSession, train: DataFrame, model_root: str,
+                       params: RatingModelParams = RatingModelParams()) -> str:
+    """Fit biases (and optional residual factors) on ``train`` and store them as a new model
+    version under ``model_root``; returns the version's folder, which ``predict_ratings``
+    loads."""
+    model_dir = new_version(model_root)
     mu, movie_bias, user_bias = fit_biases(train, params.bias_damping)
-    movie_bias.write.mode("overwrite").parquet(f"{model_dir}/movie_bias")
-    user_bias.write.mode("overwrite").parquet(f"{model_dir}/user_bias")
-    spark.createDataFrame([(float(mu),)], "mu double").write.mode("overwrite").parquet(
-        f"{model_dir}/global_mean")
+    movie_bias.write.parquet(f"{model_dir}/movie_bias")
+    user_bias.write.parquet(f"{model_dir}/user_bias")
+    spark.createDataFrame([(float(mu),)], "mu double").write.parquet(f"{model_dir}/global_mean")
     movie_bias = spark.read.parquet(f"{model_dir}/movie_bias")
     user_bias = spark.read.parquet(f"{model_dir}/user_bias")
     spark.createDataFrame([(params.low, params.high, params.residual_factors)],
-                          "low double, high double, factors boolean").write.mode(
-        "overwrite").parquet(f"{model_dir}/settings")
+                          "low double, high double, factors boolean").write.parquet(
+        f"{model_dir}/settings")
     if params.residual_factors:
         residual = _baseline(train, mu, movie_bias, user_bias).withColumn(
             "residual", F.col("rating") - F.col("base"))
         model = _als(params, "residual").fit(residual.select("user_id", "movie_id", "residual"))
-        model.write().overwrite().save(f"{model_dir}/factors")
+        model.write().save(f"{model_dir}/factors")
+    return model_dir
 
 
 def predict_ratings(spark: SparkSession, model_dir: str, pairs: DataFrame) -> DataFrame:

@@ -1,22 +1,33 @@
 """Stored tables and text outputs.
 
-Every writer overwrites its target, so rerunning a job replaces its result instead of
-appending to it. Callers read the stored table back, which also cuts the lineage of
-long plans.
+Outputs are write-once: every run of a job writes a new version folder
+``<table>/version=<time>_<random>`` and never removes or overwrites earlier output. The current
+table is the newest complete version, so a rerun replaces the table as far as readers are
+concerned, and a run that fails half way leaves the previous version in place. Callers get the
+version they just wrote back as a DataFrame, which also cuts the lineage of long plans.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+VERSION_COL = "version"
+
+
+def new_version(path: str) -> str:
+    """A fresh version folder under ``path``; names sort in time order."""
+    return f"{path.rstrip('/')}/{VERSION_COL}={int(time.time() * 1000):013d}_{uuid.uuid4().hex[:8]}"
+
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 fmt: str = "parquet") -> None:
-    """Store ``df`` at ``path``, replacing what was there."""
-    writer = df.write.mode("overwrite").format(fmt)
+    """Write ``df`` to a folder that must not exist yet."""
+    writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -24,23 +35,34 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
 
 def store_and_reload(spark: SparkSession, df: DataFrame, path: str,
                      partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store ``df`` and return the stored table, with the columns in their original order."""
-    write_table(df, path, partition_by)
-    return spark.read.parquet(path).select(*df.columns)
+    """Store ``df`` as a new version of the table at ``path``; return that version."""
+    target = new_version(path)
+    write_table(df, target, partition_by)
+    return spark.read.parquet(target).select(*df.columns)
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The newest stored version of the table at ``path``."""
+    versions = spark.read.parquet(path)
+    newest = versions.agg(F.max(VERSION_COL)).first()[0]
+    return versions.where(F.col(VERSION_COL) == newest).drop(VERSION_COL)
 
 
 def write_sorted_text(df: DataFrame, path: str, order_by: Sequence[str],
-                      columns: Sequence[str] | None = None, sep: str = "\t") -> None:
+                      columns: Sequence[str] | None = None, sep: str = "\t") -> str:
     """Write one line per row, fields joined by ``sep``, sorted by ``order_by`` across files.
 
     A global sort range-partitions the rows, and each partition becomes one part file whose
     name carries its index, so reading the files in name order gives the lines in key order.
+    The files go to a new version folder under ``path``, whose location is returned.
     """
     cols = list(columns or df.columns)
     types = dict(df.dtypes)
     text = F.concat_ws(sep, *[plain_text(c, types[c]) for c in cols])
+    target = new_version(path)
     (df.orderBy(*order_by).select(text.alias("value"))
-     .write.mode("overwrite").text(path))
+     .write.mode("errorifexists").text(target))
+    return target
 
 
 def plain_text(column: str, dtype: str = "string") -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from conftest import rows
 from quarry.plans import people as P
+from quarry.sources.sinks import read_current
 
 SCHEMA = "id bigint, name string, age int, num_friends int"
 # Made-up people for the test.
@@ -69,7 +70,8 @@ def test_ingest_people_merges_copies_and_sets_aside_bad_ages(spark, scratch_dir)
     target = f"{scratch_dir}/people"
     got = sorted(rows(P.ingest_people(spark, df, target)))
     assert got == [(1, "Ana", 30, 5), (2, None, None, 1), (3, "Bo", None, 2), (4, "ÉVA", None, None)]
-    rejects = sorted(r[0:3] for r in rows(spark.read.parquet(f"{target}_rejects")))
+    rejects = sorted(r[0:3] for r in rows(read_current(spark, f"{target}_rejects")))
     assert rejects == [(2, "   ", 150), (4, "ÉVA", 0)]
-    # A rerun replaces the stored table instead of appending to it.
-    assert spark.read.parquet(target).count() == P.ingest_people(spark, df, target).count() == 4
+    # A rerun stores a new version, which replaces the previous one for readers.
+    assert P.ingest_people(spark, df, target).count() == 4
+    assert read_current(spark, target).count() == 4

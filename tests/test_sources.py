@@ -83,9 +83,9 @@ def test_positional_fields_lenient_and_strict(spark):
 def test_sorted_text_output_is_in_key_order(spark, scratch_dir):
     df = spark.range(0, 500).select((F.col("id") % 37).alias("a"), (F.col("id") * 7 % 101).alias("b"),
                                     (F.col("id") / 3.0).alias("score")).repartition(7)
-    write_sorted_text(df, f"{scratch_dir}/out", ["a", "b"])
+    folder = write_sorted_text(df, f"{scratch_dir}/out", ["a", "b"])
     lines = []
-    for f in sorted(glob.glob(f"{scratch_dir}/out/part-*")):
+    for f in sorted(glob.glob(f"{folder}/part-*")):
         lines += open(f, encoding="utf-8").read().splitlines()
     keys = [tuple(int(x) for x in line.split("\t")[:2]) for line in lines]
     assert len(lines) == 500 and keys == sorted(keys)

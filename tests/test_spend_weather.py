@@ -5,6 +5,7 @@ from __future__ import annotations
 from conftest import rows
 from quarry.plans import spend as S
 from quarry.plans import weather as W
+from quarry.sources.sinks import read_current
 
 PURCHASES = "customer_id bigint, product_id bigint, amount double"
 READINGS = ("station_id string, obs_date int, measure string, obs_value int, m_flag string, "
@@ -30,7 +31,7 @@ def test_ingest_purchases_counts_add_up(spark, scratch_dir):
     df = spark.createDataFrame([(1, 10, 0.1), (1, 10, 0.1), (2, None, 3.0), (3, 4, None)],
                                PURCHASES)
     kept = S.ingest_purchases(spark, df, f"{scratch_dir}/p")
-    rejects = spark.read.parquet(f"{scratch_dir}/p_rejects")
+    rejects = read_current(spark, f"{scratch_dir}/p_rejects")
     assert kept.count() == 2 and rejects.count() == 2
     assert str(rows(kept)[0][2]) == "0.1000"
 
@@ -79,7 +80,7 @@ def test_ingest_readings_normalises_and_keeps_latest(spark, scratch_dir):
     assert len(got) == 1
     station, day, measure, value, flag, loaded = got[0]
     assert (station, str(day), measure, value, flag) == ("S", "2020-01-01", "TMAX", 12, "X")
-    assert spark.read.parquet(f"{scratch_dir}/r_rejects").count() == 2
+    assert read_current(spark, f"{scratch_dir}/r_rejects").count() == 2
 
 
 def test_quantiles_are_members_within_rank_error(spark):
