@@ -24,6 +24,8 @@ APPROX_TOP_WORDS = 100
 # Counters kept by the frequent-items sketch; its estimates are within 3.5 / (4/3 * 10000)
 # of the total word count, comfortably below 0.001 of it.
 APPROX_TRACKED = 10_000
+# Hash buckets whose sketches are merged in parallel.
+APPROX_BUCKETS = 64
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,17 +73,23 @@ def extract_number(lines: DataFrame) -> DataFrame:
 
 
 def approx_top_words(lines: DataFrame, k: int = APPROX_TOP_WORDS,
-                     tracked: int = APPROX_TRACKED) -> DataFrame:
+                     tracked: int = APPROX_TRACKED, buckets: int = APPROX_BUCKETS) -> DataFrame:
     """Approximate top-``k`` non-empty words with estimated counts, in bounded memory.
 
-    A frequent-items sketch of ``tracked`` counters is built in every task and the sketches
-    are merged, so memory does not grow with the vocabulary.
+    Words are spread over ``buckets`` by a hash, and each bucket keeps a frequent-items sketch
+    of ``tracked`` counters, built in every task and merged per bucket, so neither memory nor
+    the merge is gathered in one place. A word among the true top ``k`` is also among its
+    bucket's top ``k`` (otherwise ``k`` words of that bucket would count more), so the top
+    ``k`` of the buckets' top ``k`` lists keeps the sketch's error bounds.
     """
     nonempty = words(lines).where(F.col("word") != "")
-    top = nonempty.agg(F.expr(f"approx_top_k(word, {k}, {tracked})").alias("top"))
-    return (top.select(F.explode("top").alias("t"))
-            .select(F.col("t.item").alias("word"), F.col("t.count").cast("bigint").alias("n_est"))
-            .orderBy(F.col("n_est").desc(), F.col("word")))
+    bucket = F.pmod(F.xxhash64("word"), F.lit(buckets)).alias("bucket")
+    per_bucket = (nonempty.groupBy(bucket)
+                  .agg(F.expr(f"approx_top_k(word, {k}, {tracked})").alias("top")))
+    candidates = (per_bucket.select(F.explode("top").alias("t"))
+                  .select(F.col("t.item").alias("word"),
+                          F.col("t.count").cast("bigint").alias("n_est")))
+    return candidates.orderBy(F.col("n_est").desc(), F.col("word")).limit(k)
 
 
 # ---------------------------------------------------------------- jobs over a data folder
