@@ -19,10 +19,11 @@ def zero_padded(value: Column | str, width: int = 5) -> Column:
     return F.when(v.isNotNull(), F.format_string(f"%0{width}d", v.cast("bigint")))
 
 
-def fixed_decimals(value: Column | str, places: int = 2) -> Column:
-    """A number written with exactly ``places`` decimals; NULL stays NULL."""
+def fixed_decimals(value: Column | str, places: int = 2, suffix: str = "") -> Column:
+    """A number written with exactly ``places`` decimals, followed by ``suffix``; NULL stays
+    NULL."""
     v = _col(value)
-    return F.when(v.isNotNull(), F.format_string(f"%.{places}f", v.cast("double")))
+    return F.when(v.isNotNull(), F.format_string(f"%.{places}f{suffix}", v.cast("double")))
 
 
 def upper(value: Column | str) -> Column:

@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry import tables
-from quarry.functions.numeric import mean_rounded, tenths_celsius_to_fahrenheit, two_decimals
+from quarry.functions.numeric import mean_rounded, tenths_celsius_to_fahrenheit
+from quarry.functions.strings import fixed_decimals
 from quarry.functions.recode import MEASURE_LABELS, recode
 from quarry.operators.counting import value_counts
+from quarry.operators.summaries import extreme_by
 from quarry.session import output_dir
 from quarry.sources.sinks import store_and_reload
 
@@ -36,12 +38,11 @@ def station_extreme(readings: DataFrame, kind: str = "min") -> DataFrame:
     per station.
     """
     measure = TMIN if kind == "min" else TMAX
-    agg = F.min("obs_value") if kind == "min" else F.max("obs_value")
-    per_station = (readings.where((F.col("measure") == measure) & has_value())
-                   .groupBy("station_id").agg(agg.alias("tenths")))
+    valid = readings.where((F.col("measure") == measure) & has_value())
+    per_station = extreme_by(valid, "station_id", "obs_value", kind, "tenths")
     temp = tenths_celsius_to_fahrenheit("tenths")
     return (per_station.select("station_id", temp.alias("temp_f"))
-            .select("station_id", "temp_f", two_decimals("temp_f", " F").alias("label"))
+            .select("station_id", "temp_f", fixed_decimals("temp_f", 2, " F").alias("label"))
             .orderBy("station_id"))
 
 

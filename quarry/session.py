@@ -41,25 +41,32 @@ def build_session(app_name: str = "quarry", master: str | None = None,
     return builder.getOrCreate()
 
 
+CHECKPOINT_DIR_KEY = "quarry.checkpoint.dir"
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Taken from ``spark.checkpoint.dir`` (or a directory already set on the context). Only
-    when neither is set and the session runs in local mode, as in tests, a fresh scratch folder
-    is created and registered. On a cluster an unset directory is an error: progress kept on
-    one machine's disk would not survive the loss of that machine.
+    Taken from ``spark.checkpoint.dir`` or the directory set on the Spark context. Only when
+    neither is set and the session runs in local mode, as in tests, a fresh scratch folder is
+    created (and remembered in ``quarry.checkpoint.dir``). On a cluster an unset directory is an
+    error: progress kept on one machine's disk would not survive the loss of that machine.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
+    for key in (CHECKPOINT_DIR_KEY, "spark.checkpoint.dir"):
+        value = spark.conf.get(key, None)
+        if value:
+            return value.rstrip("/")
+    try:
+        current = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        current = None
     if current:
         return current.rstrip("/")
-    conf = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if not conf:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
-        conf = tempfile.mkdtemp(prefix="quarry-ckpt-")
-    sc.setCheckpointDir(conf)
-    return (sc.getCheckpointDir() or conf).rstrip("/")
+    if not spark.conf.get("spark.master", "local").startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
+    path = tempfile.mkdtemp(prefix="quarry-ckpt-")
+    spark.conf.set(CHECKPOINT_DIR_KEY, path)
+    return path
 
 
 def output_dir(spark: SparkSession) -> str:
