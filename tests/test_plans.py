@@ -38,3 +38,15 @@ def test_single_target_similarity_does_not_pair_every_movie(spark, small_dir):
     text = plan_text(movies.similar_movies_cosine_job(spark, small_dir))
     # The target filter reaches the scan of the target's ratings.
     assert "EqualTo(movie_id,1)" in text
+
+
+def test_hot_users_are_sliced(spark):
+    from quarry.operators import similarity as sim
+
+    # Made-up ratings: user 1 rates 40 movies, everyone else two.
+    data = [(1, m, 4, m) for m in range(40)] + [(u, m, 3, 0) for u in range(2, 30) for m in (1, 2)]
+    df = spark.createDataFrame(data, "user_id bigint, movie_id bigint, rating int, ts bigint")
+    sliced = plan_text(sim.cosine_pairs(df, slice_rows=8))
+    plain = plan_text(sim.cosine_pairs(df, slice_rows=1000))
+    assert "sequence" in sliced and "sequence" not in plain
+    assert sim.cosine_pairs(df, slice_rows=8).count() == 40 * 39 // 2
