@@ -12,10 +12,7 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
-
-def data_root() -> str:
-    """The folder holding the sf0.001, sf0.01 and sf0.1 table folders."""
-    return os.environ["TEST_DATA_DIR"]
+from helpers import data_root
 
 
 @pytest.fixture(scope="session")
@@ -44,9 +41,3 @@ def small_dir():
 @pytest.fixture(scope="session")
 def odd_dir():
     return os.path.join(data_root(), "odd")
-
-
-def rows(df, *cols):
-    """Collected rows as plain tuples, in the DataFrame's order."""
-    selected = df.select(*cols) if cols else df
-    return [tuple(r) for r in selected.collect()]

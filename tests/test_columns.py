@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from conftest import rows
+from helpers import rows
 from quarry.functions import arrays
 from quarry.functions.recode import MEASURE_LABELS, recode
 from quarry.functions.strings import zero_padded

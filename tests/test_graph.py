@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import rows
+from helpers import rows
 from quarry.operators import graph as g
 from quarry.plans import heroes as H
 from quarry.sources.graph import distinct_edges, edge_listings, parse_adjacency, vertices

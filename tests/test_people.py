@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import rows
+from helpers import rows
 from quarry.plans import people as P
 from quarry.sources.sinks import read_current
 

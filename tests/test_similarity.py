@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows
+from helpers import rows
 from quarry.operators import similarity as sim
 from quarry.plans import movies as M
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from conftest import rows
+from helpers import rows
 from quarry.sources import delimited as dl
 from quarry.sources.graph import parse_quoted_names
 from quarry.sources.lines import read_lines
