@@ -10,4 +10,4 @@ Layout:
     plans/      the end-to-end jobs, one function per job, taking (spark, data_dir)
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

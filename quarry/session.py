@@ -9,9 +9,12 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
+from quarry import __version__
+
 OUTPUT_DIR_KEY = "quarry.output.dir"
 
 
@@ -80,6 +83,26 @@ def output_dir(spark: SparkSession) -> str:
 
 
 def state_key(*parts: object) -> str:
-    """A short stable folder name for a job's state, derived from its inputs and settings."""
-    text = "|".join(str(p) for p in parts)
+    """A short stable folder name for a job's state, derived from its inputs and settings.
+
+    The library version is part of the key, so progress stored by another version, whose
+    layout may differ, is never resumed.
+    """
+    text = "|".join(str(p) for p in (__version__, *parts))
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
+
+
+def use_fresh_state(spark: SparkSession, label: str) -> str:
+    """Point this session's resumable state at a new sub-folder of the checkpoint folder.
+
+    For runs that must start from scratch, such as tests and timings: the folder lies inside
+    the configured ``spark.checkpoint.dir`` (or a local scratch folder when none is set).
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if base:
+        path = f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+    else:
+        path = tempfile.mkdtemp(prefix=f"{label}-")
+    spark.conf.set(CHECKPOINT_DIR_KEY, path)
+    spark.conf.set(OUTPUT_DIR_KEY, f"{path}/quarry-output")
+    return path
