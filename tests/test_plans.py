@@ -50,3 +50,21 @@ def test_hot_users_are_sliced(spark):
     plain = plan_text(sim.cosine_pairs(df, slice_rows=1000))
     assert "sequence" in sliced and "sequence" not in plain
     assert sim.cosine_pairs(df, slice_rows=8).count() == 40 * 39 // 2
+
+
+def test_hot_keys_are_combined_before_the_shuffle(spark, small_dir):
+    from quarry.plans import spend as S
+    from quarry.plans import words as Wd
+
+    spend_plan = plan_text(S.customer_spend_job(spark, small_dir))
+    assert "partial_sum" in spend_plan
+    counts_plan = plan_text(Wd.word_count_normalized_job(spark, small_dir))
+    assert "partial_count" in counts_plan
+
+
+def test_top_k_per_group_is_limited_before_the_shuffle(spark, small_dir):
+    from quarry.plans import words as Wd
+
+    df = Wd.top_words_by_book_job(spark, small_dir)
+    text = df._jdf.queryExecution().sparkPlan().toString()
+    assert "WindowGroupLimit" in text and "Partial" in text
