@@ -16,6 +16,7 @@ from quarry.operators import similarity as sim
 from quarry.operators.counting import (popularity, top_k, value_counts, with_names)
 from quarry.operators.summaries import first_minus_rest, reductions
 from quarry.session import output_dir
+from quarry.sources.delimited import read_delimited
 from quarry.sources.sinks import store_and_reload, write_sorted_text
 
 # Thresholds and sizes of the similarity reports.
@@ -26,6 +27,7 @@ TOP_SIMILAR = 10
 TOP_MOVIES = 20
 TOP_RATED_MIN_COUNT = 100
 DEFAULT_TARGET_MOVIE = 1
+SORTED_PAIRS_SCHEMA = "movie1 bigint, movie2 bigint, score double, support bigint"
 
 
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,12 +357,15 @@ def approx_movie_cosine_sampled_job(spark: SparkSession, data_dir: str) -> DataF
 def write_sorted_similarities_job(spark: SparkSession, data_dir: str,
                                   out: str | None = None) -> DataFrame:
     """Writes every cosine pair as a tab-separated line, sorted by (movie1, movie2) across
-    part files, and returns the pairs read back from the stored scores."""
-    scores_path = f"{output_dir(spark)}/movie_cosine_pairs"
-    pairs = store_and_reload(spark, movie_cosine_pairs(_ratings(spark, data_dir)), scores_path)
-    write_sorted_text(pairs, out or f"{output_dir(spark)}/sorted_similarities",
-                      ["movie1", "movie2"], ["movie1", "movie2", "score", "support"])
-    return pairs
+    part files, and returns the lines read back from the written folder.
+
+    The range sort samples the pair scores from the finished aggregation's shuffle output, so
+    the pairs are computed once; every written double has its shortest round-trip digits, so
+    reading the text back gives the same values."""
+    pairs = movie_cosine_pairs(_ratings(spark, data_dir))
+    folder = write_sorted_text(pairs, out or f"{output_dir(spark)}/sorted_similarities",
+                               ["movie1", "movie2"], ["movie1", "movie2", "score", "support"])
+    return read_delimited(spark, folder, SORTED_PAIRS_SCHEMA, sep="\t")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
