@@ -90,3 +90,17 @@ def test_sorted_text_output_is_in_key_order(spark, scratch_dir):
     keys = [tuple(int(x) for x in line.split("\t")[:2]) for line in lines]
     assert len(lines) == 500 and keys == sorted(keys)
     assert all("E" not in line for line in lines)
+
+
+def test_stored_tables_are_versioned_and_never_overwritten(spark, scratch_dir):
+    from quarry.sources.sinks import read_current, store_and_reload
+
+    target = f"{scratch_dir}/table"
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    second = spark.createDataFrame([(3, "c")], "k int, v string")
+    assert rows(store_and_reload(spark, first, target).orderBy("k")) == [(1, "a"), (2, "b")]
+    assert rows(store_and_reload(spark, second, target)) == [(3, "c")]
+    assert rows(read_current(spark, target)) == [(3, "c")]
+    # The first version is still there, untouched.
+    versions = sorted(os.listdir(target))
+    assert len([v for v in versions if v.startswith("version=")]) == 2
