@@ -169,7 +169,11 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                            "refers_to"])
 
     stretch = F.floor(F.col("offset") / STRETCH_BYTES)
-    return (index.repartition("file", stretch).sortWithinPartitions("file", "offset")
+    # Index rows are tiny next to the records they stand for, so the number of tasks follows the
+    # bytes to read and not the size of the index.
+    n_bytes = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, n_bytes // STRETCH_BYTES)
+    return (index.repartition(tasks, "file", stretch).sortWithinPartitions("file", "offset")
             .select("file", "offset", "length", "page_id")
             .mapInArrow(read, "page_id string, payload_bytes bigint, payload_digest string, "
                               "record_type string, refers_to string"))
