@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 DEFAULT_MAX_DEPTH = 10
-MAX_COMPONENT_ROUNDS = 64
 
 
 def degrees(adjacency: DataFrame, id_col: str = "hero_id") -> DataFrame:
@@ -146,49 +145,60 @@ def separation(spark: SparkSession, listings: DataFrame, source: int, target: in
     return spark.createDataFrame([], "hops int, hits bigint")
 
 
+def _smallest_links(links: DataFrame) -> DataFrame:
+    """One contraction round over (high, low) links, low < high, that keeps what is connected.
+
+    First every vertex points its higher neighbours to the lowest vertex around it, then every
+    vertex points its lower neighbours there. Both halves only ever take a minimum per vertex, so
+    a vertex with very many links is combined in each task before anything is exchanged.
+    """
+    both = links.select(F.col("high").alias("v"), F.col("low").alias("w")).unionByName(
+        links.select(F.col("low").alias("v"), F.col("high").alias("w")))
+    around = both.groupBy("v").agg(F.min("w").alias("m")).select(
+        "v", F.least("v", "m").alias("m"))
+    higher = (both.where(F.col("w") > F.col("v")).join(around, "v")
+              .select(F.col("w").alias("high"), F.col("m").alias("low")).distinct())
+    lowest = higher.groupBy("high").agg(F.min("low").alias("m"))
+    lower = (higher.join(lowest, "high").where(F.col("low") != F.col("m"))
+             .select(F.col("low").alias("high"), F.col("m").alias("low")))
+    return lower.unionByName(lowest.select("high", F.col("m").alias("low"))).distinct()
+
+
 def connected_components(spark: SparkSession, edges: DataFrame, vertex_ids: DataFrame,
-                         state_dir: str, max_rounds: int = MAX_COMPONENT_ROUNDS,
-                         stop_after: int | None = None) -> DataFrame:
+                         state_dir: str, stop_after: int | None = None) -> DataFrame:
     """(id, component_id): the least vertex id of each vertex's undirected component.
 
-    Min-label propagation with pointer jumping: each round takes the least label among a
-    vertex and its neighbours, then replaces every label by its own label's label. Labels only
-    fall and stay inside the component, so the fixed point is the component minimum, reached in
-    a number of rounds near the logarithm of the component diameter. Every round is stored and
-    recorded; a stopped run resumes after the last recorded round.
+    Links are contracted round by round until every vertex points straight at the least vertex
+    of its component; paths shrink by a factor each round, so even long ones take few rounds, and
+    there is no limit on their number. Every round is stored and recorded; a stopped run resumes
+    after the last recorded round. ``stop_after`` ends this call after that many new rounds.
     """
-    undirected = (edges.select("src", "dst")
-                  .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-                  .where(F.col("src") != F.col("dst")).distinct())
-    rounds = f"{state_dir}/rounds"
     last = _last_step(spark, state_dir)
     if last is None:
-        seed = vertex_ids.select(F.col("id"), F.col("id").alias("label"), F.lit(0).alias("round"))
-        _write_step(seed, rounds, "round")
-        _record(spark, state_dir, 0, -1)
-        last = (0, -1)
-    rnd, changed = last
-    graph = _prepared_edges(undirected)
-    done_now = 0
-    try:
-        while changed != 0 and rnd < max_rounds and (stop_after is None or done_now < stop_after):
-            labels = (spark.read.parquet(rounds).where(F.col("round") == rnd)
-                      .groupBy("id").agg(F.min("label").alias("label")))
-            nbr = (graph.join(labels, graph["src"] == labels["id"])
-                   .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("nbr_label")))
-            step = (labels.join(nbr, "id", "left")
-                    .select("id", F.col("label").alias("old"),
-                            F.least("label", F.coalesce("nbr_label", "label")).alias("label")))
-            hop = step.select(F.col("id").alias("hid"), F.col("label").alias("hop_label"))
-            jumped = (step.join(hop, step["label"] == hop["hid"])
-                      .select("id", "old", F.least("label", "hop_label").alias("label")))
-            rnd += 1
-            changed = _write_counted(jumped.withColumn("round", F.lit(rnd)), rounds, "round",
-                                     F.when(F.col("label") != F.col("old"), 1), drop=("old",))
-            _record(spark, state_dir, rnd, changed)
-            done_now += 1
-    finally:
-        graph.unpersist()
-    return (spark.read.parquet(rounds).where(F.col("round") == rnd)
-            .groupBy(F.col("id").cast("bigint").alias("id"))
-            .agg(F.min("label").cast("bigint").alias("component_id")))
+        start = (edges.where(F.col("src") != F.col("dst"))
+                 .select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
+                 .distinct())
+        last = (0, _write_links(start, f"{state_dir}/links/round=0"))
+        _record(spark, state_dir, *last)
+    rnd, mark = last
+    done_now, settled = 0, False
+    while not settled and (stop_after is None or done_now < stop_after):
+        links = spark.read.parquet(f"{state_dir}/links/round={rnd}")
+        rnd, before = rnd + 1, mark
+        mark = _write_links(_smallest_links(links), f"{state_dir}/links/round={rnd}")
+        _record(spark, state_dir, rnd, mark)
+        done_now, settled = done_now + 1, mark == before
+    root = spark.read.parquet(f"{state_dir}/links/round={rnd}").groupBy("high").agg(
+        F.min("low").alias("low"))
+    ids = vertex_ids.select(F.col("id").cast("bigint").alias("id")).distinct()
+    return ids.join(root, ids["id"] == root["high"], "left").select(
+        "id", F.coalesce("low", "id").cast("bigint").alias("component_id"))
+
+
+def _write_links(links: DataFrame, path: str) -> int:
+    """Store one round of distinct links and return a fingerprint of the set. What a stopped run
+    has left of the round is the same links; the next round takes minima, so repeats are free."""
+    seen = Observation()
+    one = F.xxhash64("high", "low")
+    links.observe(seen, F.bit_xor(one).alias("x")).write.mode("append").parquet(path)
+    return int(seen.get["x"] or 0)

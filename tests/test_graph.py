@@ -77,13 +77,13 @@ def test_components_and_resume(spark, scratch_dir):
     assert got == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 6: 1, 7: 7, 8: 8}
 
 
-def test_components_on_a_long_path(spark, scratch_dir):
-    n = 40
-    text = [f"{i} {i + 1}" for i in range(n, 1, -1)]
-    df = spark.createDataFrame([(i, s) for i, s in enumerate(text)], "line_no bigint, line string")
-    adj = parse_adjacency(df)
-    got = dict(rows(g.connected_components(spark, distinct_edges(adj), vertices(adj), scratch_dir)))
-    assert set(got.values()) == {2} and len(got) == n
+def test_components_on_a_long_path_take_few_rounds(spark, scratch_dir):
+    path = [*range(2, 501), 1]
+    edges = spark.createDataFrame(list(zip(path, path[1:])), "src bigint, dst bigint")
+    ids = spark.createDataFrame([(i,) for i in path], "id bigint")
+    got = dict(rows(g.connected_components(spark, edges, ids, scratch_dir)))
+    assert set(got.values()) == {1} and len(got) == 500
+    assert spark.read.parquet(f"{scratch_dir}/progress").count() <= 12
 
 
 def test_array_transforms(spark):
