@@ -8,12 +8,13 @@ that repeat an earlier line are measured the same way.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from quarry.llm import textbytes as tb
 from quarry.tables import load
@@ -68,11 +69,11 @@ def _measure(data: np.ndarray, offsets: np.ndarray, windows: list[int]) -> dict[
     return out
 
 
-def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+def measure(docs: DataFrame, keep: Sequence[str] = ("doc_id",), text_col: str = "text",
             windows: Mapping[int, float] = MAX_RUN_COVERAGE) -> DataFrame:
     """Word, symbol and repetition counts of every whole text.
 
-    Columns: the id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words (words inside
+    Columns: ``kept_row``, a struct of the ``keep`` columns, then n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words (words inside
     3-word windows that occur twice or more), chars_N (word characters inside repeated N-word
     windows) and line_chars (word characters of lines equal to an earlier one).
     """
@@ -88,24 +89,23 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 found = _measure(data[own[0]:own[-1]], own - own[0], sizes)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[lo:hi], *(pa.array(found[n], pa.int64()) for n in names)],
-                    names=["id", *names])
+                    names=["kept_row", *names])
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    counts = ", ".join(f"{n} bigint" for n in names)
-    return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .mapInArrow(run, f"id {kind}, {counts}").withColumnRenamed("id", id_col))
+    rows = docs.select(F.struct(*keep).alias("kept_row"), F.col(text_col).alias("text"))
+    schema = StructType([rows.schema["kept_row"], *(StructField(n, LongType()) for n in names)])
+    return rows.mapInArrow(run, schema)
 
 
-def repetition_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                       max_run_coverage: Mapping[int, float] = MAX_RUN_COVERAGE,
-                       max_line_coverage: float = MAX_LINE_COVERAGE) -> DataFrame:
+def judge(docs: DataFrame, keep: Sequence[str] = ("doc_id",), text_col: str = "text",
+          max_run_coverage: Mapping[int, float] = MAX_RUN_COVERAGE,
+          max_line_coverage: float = MAX_LINE_COVERAGE) -> DataFrame:
     """The counts of ``measure`` with the verdicts ``base_failed`` and ``kept``.
 
     ``base_failed``: fewer than 50 words, or more than half of the words in repeated 3-word
     windows. ``kept``: not that, and no coverage above its limit. NULL and empty texts have no
     words and are not kept. Repeated rows are judged one by one.
     """
-    found = measure(docs, id_col, text_col, max_run_coverage)
+    found = measure(docs, keep, text_col, max_run_coverage)
     base = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_WORDS_PERCENT * F.col("n_words"))
     fine = F.col("line_chars") <= max_line_coverage * F.col("word_chars")
@@ -114,6 +114,18 @@ def repetition_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     return found.withColumns({"base_failed": base, "kept": ~base & fine})
 
 
+def repetition_quality(docs: DataFrame, id_col: str = "doc_id",
+                       text_col: str = "text") -> DataFrame:
+    """The id, counts and verdicts of every document."""
+    found = judge(docs, (id_col,), text_col)
+    return found.select("kept_row.*", *found.columns[1:])
+
+
+def drop_repetitive(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The documents that pass, with all their columns."""
+    return judge(docs, docs.columns, text_col).where("kept").select("kept_row.*")
+
+
 def repetition_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by how much of it repeats itself."""
     return repetition_quality(load(spark, data_dir, "documents"))

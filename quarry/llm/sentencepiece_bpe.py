@@ -28,7 +28,21 @@ from quarry.tables import load
 MODEL_FILE = "piece_bpe_32k.model"
 MARK = "▁"
 #: Texts are encoded in slices of about this many bytes, whose distinct words share one trie.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 6 << 20
+#: Forward states are kept for later words; beyond this many they are dropped between slices.
+MAX_STATES = 200_000
+#: Stands for a character outside the vocabulary, and for the start of a word.
+OUTSIDE = -1
+
+
+class _State:
+    """What the rest of a word can depend on: the last piece so far, and the pieces that have
+    begun and may go on, as (characters so far, trie node, piece before it)."""
+
+    __slots__ = ("last", "begun", "after")
+
+    def __init__(self, last: int, begun: list[tuple[int, dict, int]]):
+        self.last, self.begun, self.after = last, begun, {}
 
 
 class Vocabulary:
@@ -52,6 +66,8 @@ class Vocabulary:
                 node[""] = i
                 self.score[piece] = sp.get_score(i)
         self._fits: dict[tuple[int, int], bool] = {}
+        self._states: dict[tuple, _State] = {}
+        self._start = _State(OUTSIDE, [])
         #: Whether encoding puts a mark before the first word, which decoding takes off again.
         self.prefixed = sp.normalize("a") != "a"
         plain = [self._bytes(i) for i in range(len(self.pieces))]
@@ -84,48 +100,55 @@ class Vocabulary:
             found = self._fits[left, right] = self.merge(a + b) == [a, b]
         return found
 
+    def _step(self, state: _State, ch: str) -> tuple[_State, int, int]:
+        """The state after one more character, with the last piece and its length."""
+        begun = [(n + 1, kid, left) for n, node, left in state.begun if (kid := node.get(ch))]
+        if kid := self.root.get(ch):
+            begun.append((1, kid, state.last))
+        last, length = OUTSIDE, 1
+        for n, node, left in begun:
+            piece = node.get("")
+            if piece is not None and (left < 0 or self.follows(left, piece)):
+                last, length = piece, n
+                break
+        key = (last, *((n, id(node), left) for n, node, left in begun))
+        after = self._states.get(key)
+        if after is None:
+            after = self._states[key] = _State(last, begun)
+        found = state.after[ch] = (after, last, length)
+        return found
+
     def encode_sorted(self, words: Iterable[str]) -> Iterator[list[int]]:
         """Piece ids of each word; ``words`` are distinct and in sorted order.
 
-        Depth d of the lists below describes the prefix of d characters: the last piece of its
-        encoding (-1: a character outside the vocabulary), where that piece starts, and the
-        pieces that have begun and may still go on.
+        The path holds, for every prefix of the current word, its forward state, the last piece
+        of its encoding and that piece's length.
         """
-        root, fits, follows = self.root, self._fits, self.follows
-        last, start, going, before = [-2], [0], [[]], ""
+        if len(self._states) > MAX_STATES:
+            self._states = {}
+            self._start = _State(OUTSIDE, [])
+        path, before = [(self._start, OUTSIDE, 0)], ""
         for word in words:
             shared = 0
             for a, b in zip(before, word):
                 if a != b:
                     break
                 shared += 1
-            del last[shared + 1:], start[shared + 1:], going[shared + 1:]
-            for d in range(shared, len(word)):
-                ch, chosen = word[d], None
-                on = [(j, kid) for j, node in going[d] if (kid := node.get(ch))]
-                if kid := root.get(ch):
-                    on.append((d, kid))
-                for j, node in on:
-                    piece = node.get("")
-                    if piece is not None:
-                        left = last[j]
-                        ok = left < 0 or fits.get((left, piece))
-                        if ok is None:
-                            ok = follows(left, piece)
-                        if ok:
-                            chosen = (piece, j)
-                            break
-                last.append(chosen[0] if chosen else -1)
-                start.append(chosen[1] if chosen else d)
-                going.append(on)
+            del path[shared + 1:]
+            state = path[-1][0]
+            for ch in word[shared:]:
+                found = state.after.get(ch) or self._step(state, ch)
+                path.append(found)
+                state = found[0]
             before, ids, d = word, [], len(word)
             while d:
-                if last[d] >= 0:
-                    ids.append(last[d])
+                _, piece, length = path[d]
+                if piece >= 0:
+                    ids.append(piece)
                 else:
                     ids.extend(self.byte_ids.get(b, self.unknown)
                                for b in reversed(word[d - 1].encode()))
-                d = start[d]
+                d -= length
             ids.reverse()
             yield ids
 
@@ -180,10 +203,14 @@ def encode_texts(vocab: Vocabulary, texts: pa.Array) -> tuple[np.ndarray, np.nda
 
 def decode_ids(vocab: Vocabulary, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
     """The texts of lists of piece ids; control pieces leave no trace."""
+    return [t.decode("utf-8", "replace") for t in _decoded(vocab, ids, bounds)]
+
+
+def _decoded(vocab: Vocabulary, ids: np.ndarray, bounds: np.ndarray) -> Iterator[bytes]:
     data, at = _spread(vocab.plain, vocab.plain_ends, ids)
-    raw, cut = data.tobytes(), at[bounds]
-    texts = [raw[a:b].decode("utf-8", "replace") for a, b in zip(cut[:-1], cut[1:], strict=True)]
-    return [t.removeprefix(" ") for t in texts] if vocab.prefixed else texts
+    raw, cut = data.tobytes(), at[bounds].tolist()
+    lead = b" " if vocab.prefixed else b""
+    return (raw[a:b].removeprefix(lead) for a, b in zip(cut[:-1], cut[1:], strict=True))
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -194,25 +221,31 @@ def read_model(path: str | None = None) -> bytes:
 
 def encode(docs: DataFrame, model: bytes, text_col: str = "text",
            keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The ``keep`` columns of every row and ``token_ids``, the pieces of its whole text.
+    """The ``keep`` columns of every row; ``token_ids``, the pieces of its whole text; and
+    ``restored``, whether decoding the pieces gives the text back.
 
-    NULL and empty texts have no pieces. Characters outside the vocabulary become byte pieces.
+    NULL and empty texts have no pieces. Characters outside the vocabulary become byte pieces. A
+    text that itself holds the mark character comes back with a space in its place.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab = vocabulary(model)
         for batch in batches:
             texts = batch.column(1)
-            _, offsets = tb.as_bytes(texts)
+            data, offsets = tb.as_bytes(texts)
             for lo, hi in tb.slices(offsets, SLICE_BYTES):
                 ids, bounds = encode_texts(vocab, texts[lo:hi])
+                raw, cut = data[offsets[lo]:offsets[hi]].tobytes(), offsets[lo:hi + 1] - offsets[lo]
+                same = [raw[a:b] == text for a, b, text in zip(
+                    cut[:-1].tolist(), cut[1:].tolist(), _decoded(vocab, ids, bounds), strict=True)]
                 lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))
-                yield pa.RecordBatch.from_arrays([batch.column(0)[lo:hi], lists],
-                                                 names=["kept", "token_ids"])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0)[lo:hi], lists, pa.array(same, pa.bool_())],
+                    names=["kept", "token_ids", "restored"])
 
     rows = docs.select(F.struct(*keep).alias("kept"), F.col(text_col).alias("text"))
     kind = rows.schema["kept"].dataType.simpleString()
-    return (rows.mapInArrow(run, f"kept {kind}, token_ids array<int>")
-            .select("kept.*", "token_ids"))
+    return (rows.mapInArrow(run, f"kept {kind}, token_ids array<int>, restored boolean")
+            .select("kept.*", "token_ids", "restored"))
 
 
 def decode(tokens: DataFrame, model: bytes, ids_col: str = "token_ids",
@@ -235,12 +268,6 @@ def decode(tokens: DataFrame, model: bytes, ids_col: str = "token_ids",
 
 
 def encode_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode every document, decode the pieces again and say whether the text came back.
-
-    A text that itself holds the mark character comes back with a space in its place.
-    """
-    docs, model = load(spark, data_dir, "documents"), read_model()
-    tokens = encode(docs, model, keep=("doc_id", "text"))
-    back = decode(tokens, model, keep=("doc_id", "text", "token_ids"))
-    return back.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids",
-                       (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+    """Encode every document, and say whether its pieces decode to the same text again."""
+    tokens = encode(load(spark, data_dir, "documents"), read_model())
+    return tokens.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", "restored")

@@ -25,7 +25,9 @@ def test_ids_equal_the_library_and_texts_come_back(spark, model):
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)],
                                  "doc_id bigint, text string, token_ids int")
     tokens = spb.encode(docs, model)
-    found = {r["doc_id"]: r["token_ids"] for r in tokens.collect()}
+    rows = tokens.collect()
+    found = {r["doc_id"]: r["token_ids"] for r in rows}
+    assert all(r["restored"] for r in rows)
     library = spb.vocabulary(model).processor
     assert found == {i: library.encode(t or "") for i, t in enumerate(texts)}
     back = {r["doc_id"]: r["decoded"] for r in spb.decode(tokens, model).collect()}
