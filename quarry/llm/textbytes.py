@@ -75,6 +75,13 @@ class SpanHasher:
         return mixed(span + (ends - starts).astype(np.uint64) * _CODES[0])
 
 
+    def rolling(self, size: int) -> np.ndarray:
+        """The hashes of every ``size`` consecutive bytes."""
+        if len(self._sums) <= size:
+            return np.empty(0, dtype=np.uint64)
+        return mixed((self._sums[size:] - self._sums[:-size]) * self._back[:-size])
+
+
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(starts, ends, first): the runs of bytes other than space and tab to carriage return.
 
