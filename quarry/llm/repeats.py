@@ -31,7 +31,8 @@ from quarry.llm.chunks import read_chunk, store_chunks
 from quarry.llm.storage import new_folder, stored
 
 #: A range task receives the stretches of about this many bytes of text.
-RANGE_BYTES = 16 << 20
+RANGE_BYTES = 8 << 20
+SLICE_BYTES = 1 << 20
 #: Longer stretches, which only text with a short period has, are sent in pieces.
 MAX_STRETCH = 512
 
@@ -123,7 +124,7 @@ def _slices(folder: str, chunk: int) -> Iterator[tuple[pa.Array, np.ndarray, np.
     """(ids, data, offsets) of a chunk's texts, slice by slice."""
     for batch in read_chunk(folder, chunk):
         data, offsets = tb.as_bytes(batch.column(1))
-        for lo, hi in tb.slices(offsets):
+        for lo, hi in tb.slices(offsets, SLICE_BYTES):
             own = offsets[lo:hi + 1]
             yield batch.column(0)[lo:hi], data[own[0]:own[-1]], own - own[0]
 

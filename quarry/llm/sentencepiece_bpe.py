@@ -28,8 +28,8 @@ from quarry.tables import load
 MODEL_FILE = "piece_bpe_32k.model"
 MARK = "▁"
 #: Texts are encoded in slices of about this many bytes, whose distinct words share one trie.
-SLICE_BYTES = 6 << 20
-#: Forward states are kept for later words; beyond this many they are dropped between slices.
+SLICE_BYTES = 4 << 20
+#: Forward states are kept for later words; beyond this many they are dropped and built anew.
 MAX_STATES = 200_000
 #: Stands for a character outside the vocabulary, and for the start of a word.
 OUTSIDE = -1
@@ -41,7 +41,7 @@ class _State:
 
     __slots__ = ("last", "begun", "after")
 
-    def __init__(self, last: int, begun: list[tuple[int, dict, int]]):
+    def __init__(self, last: int, begun: tuple[tuple[int, int, int], ...]):
         self.last, self.begun, self.after = last, begun, {}
 
 
@@ -50,7 +50,10 @@ class Vocabulary:
 
     def __init__(self, model: bytes):
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        sp, self.root, self.score, self.pieces = self.processor, {}, {}, []
+        sp, self.score, self.pieces = self.processor, {}, []
+        #: The trie: for each node its children by character, and the piece that ends there.
+        self.kids: list[dict[str, int]] = [{}]
+        self.ends: list[int] = [OUTSIDE]
         self.byte_ids, self.unknown = {}, sp.unk_id()
         for i in range(sp.get_piece_size()):
             piece = sp.id_to_piece(i)
@@ -60,14 +63,18 @@ class Vocabulary:
             elif not (sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i)):
                 if MARK in piece.lstrip(MARK):
                     raise ValueError(f"piece {piece!r} reaches across words")
-                node = self.root
+                node = 0
                 for ch in piece:
-                    node = node.setdefault(ch, {})
-                node[""] = i
+                    if ch not in self.kids[node]:
+                        self.kids[node][ch] = len(self.kids)
+                        self.kids.append({})
+                        self.ends.append(OUTSIDE)
+                    node = self.kids[node][ch]
+                self.ends[node] = i
                 self.score[piece] = sp.get_score(i)
         self._fits: dict[tuple[int, int], bool] = {}
         self._states: dict[tuple, _State] = {}
-        self._start = _State(OUTSIDE, [])
+        self._start = _State(OUTSIDE, ())
         #: Whether encoding puts a mark before the first word, which decoding takes off again.
         self.prefixed = sp.normalize("a") != "a"
         plain = [self._bytes(i) for i in range(len(self.pieces))]
@@ -102,19 +109,18 @@ class Vocabulary:
 
     def _step(self, state: _State, ch: str) -> tuple[_State, int, int]:
         """The state after one more character, with the last piece and its length."""
-        begun = [(n + 1, kid, left) for n, node, left in state.begun if (kid := node.get(ch))]
-        if kid := self.root.get(ch):
-            begun.append((1, kid, state.last))
+        kids = self.kids
+        begun = tuple((n + 1, kid, left) for n, node, left in ((0, 0, state.last), *state.begun)
+                      if (kid := kids[node].get(ch)))
         last, length = OUTSIDE, 1
-        for n, node, left in begun:
-            piece = node.get("")
-            if piece is not None and (left < 0 or self.follows(left, piece)):
+        for n, node, left in reversed(begun):
+            piece = self.ends[node]
+            if piece >= 0 and (left < 0 or self.follows(left, piece)):
                 last, length = piece, n
                 break
-        key = (last, *((n, id(node), left) for n, node, left in begun))
-        after = self._states.get(key)
+        after = self._states.get((last, begun))
         if after is None:
-            after = self._states[key] = _State(last, begun)
+            after = self._states[last, begun] = _State(last, begun)
         found = state.after[ch] = (after, last, length)
         return found
 
@@ -124,11 +130,11 @@ class Vocabulary:
         The path holds, for every prefix of the current word, its forward state, the last piece
         of its encoding and that piece's length.
         """
-        if len(self._states) > MAX_STATES:
-            self._states = {}
-            self._start = _State(OUTSIDE, [])
         path, before = [(self._start, OUTSIDE, 0)], ""
         for word in words:
+            if len(self._states) > MAX_STATES:
+                self._states, self._start = {}, _State(OUTSIDE, ())
+                path, before = [(self._start, OUTSIDE, 0)], ""
             shared = 0
             for a, b in zip(before, word):
                 if a != b:
@@ -181,7 +187,9 @@ def _spread(values: np.ndarray, bounds: np.ndarray, pick: np.ndarray
     """Lists number ``pick`` of a ragged array, one after the other, and their new bounds."""
     sizes = np.diff(bounds)[pick]
     ends = np.concatenate([[0], np.cumsum(sizes)])
-    at = np.arange(ends[-1]) + np.repeat(bounds[pick] - ends[:-1], sizes)
+    kind = np.int32 if max(ends[-1], bounds[-1]) < 2**31 else np.int64
+    at = np.repeat((bounds[pick] - ends[:-1]).astype(kind), sizes)
+    at += np.arange(ends[-1], dtype=kind)
     return values[at], ends
 
 

@@ -23,6 +23,8 @@ from quarry.llm.repeats import Items, Method, find_repeats
 from quarry.tables import load
 
 WINDOW, GRAM, HEAD = 200, 100, 8
+#: Windows are compared once about this many bytes of suffixes have come together.
+COMPARE_BYTES = 2 << 20
 
 
 def shared_prefix(a: bytes, b: bytes, known: int = 0) -> int:
@@ -113,6 +115,22 @@ def merge_runs(runs: list[tuple[list[bytes], list[int]]]) -> Iterator[tuple[int,
             node >>= 1
 
 
+def _repeated_windows(texts: list[bytes]) -> Iterator[tuple[int, int, int]]:
+    """(text, first, last): the runs of windows that occur more than once among the texts."""
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    sizes = np.array([len(t) for t in texts])
+    first = np.cumsum(sizes) - sizes
+    keys = tb.SpanHasher(data).rolling(WINDOW)
+    owner = np.repeat(np.arange(len(texts)), sizes)[:len(keys)]
+    at = np.flatnonzero(np.arange(len(keys)) <= (first + sizes - WINDOW)[owner])
+    hit = np.zeros(len(data) + 2, bool)  # no window starts at a text's end, so runs end there
+    hit[at + 1] = tb.repeats(keys[at])[0]
+    starts, ends = np.flatnonzero(hit[1:] & ~hit[:-1]), np.flatnonzero(hit[:-1] & ~hit[1:]) - 1
+    owner = owner[starts]
+    return zip(owner.tolist(), (starts - first[owner]).tolist(), (ends - first[owner]).tolist(),
+               strict=True)
+
+
 def _resolve(given: list[tuple[bytes, np.ndarray]]) -> list[np.ndarray]:
     """Windows of each run's suffixes that occur elsewhere (see ``repeats.Method``)."""
     runs = [front_decode(packed) for packed, _ in given]
@@ -122,7 +140,8 @@ def _resolve(given: list[tuple[bytes, np.ndarray]]) -> list[np.ndarray]:
     holders: list[tuple[int, int] | None] = []
 
     def close() -> None:
-        """Settle all suffixes with one leading gram: equal ones repeat in full."""
+        """Settle all suffixes with one leading gram: equal ones repeat in full, the others are
+        left for a comparison of windows, together with all that they may share one with."""
         alone = [len(who) == 1 and not given[who[0][0]][1][who[0][1]] for _, who in group]
         for (suffix, who), single in zip(group, alone, strict=True):
             if not single:
@@ -131,36 +150,31 @@ def _resolve(given: list[tuple[bytes, np.ndarray]]) -> list[np.ndarray]:
             if any(alone):
                 texts.append(suffix[HEAD:])
                 holders.append(who[0] if single else None)
+        group.clear()
 
+    def compare() -> None:
+        for text, first, last in _repeated_windows(texts) if texts else ():
+            if holder := holders[text]:
+                found[holder[0]].append((holder[1], first, last))
+        texts.clear()
+        holders.clear()
+
+    waiting = 0
     for run, k, shared in merge_runs(runs):
         suffix = runs[run][0][k]
         if shared < HEAD and group:
             close()
-            group = []
+            if waiting > COMPARE_BYTES:
+                compare()
+                waiting = 0
+        waiting += len(suffix)
         if group and shared == len(suffix) == len(group[-1][0]):
             group[-1][1].append((run, k))
         else:
             group.append((suffix, [(run, k)]))
     if group:
         close()
-
-    if texts:
-        data = np.frombuffer(b"".join(texts), np.uint8)
-        sizes = np.array([len(t) for t in texts])
-        keys = tb.SpanHasher(data).rolling(WINDOW)
-        first = np.cumsum(sizes) - sizes
-        owner = np.repeat(np.arange(len(texts)), sizes)[:len(keys)]
-        within = np.arange(len(keys)) <= (first + sizes - WINDOW)[owner]
-        at = np.flatnonzero(within)
-        hit = np.zeros(len(keys) + 1, bool)
-        hit[at] = tb.repeats(keys[at])[0]
-        single = np.array([h is not None for h in holders])
-        hit[:-1] &= single[owner]
-        starts = np.flatnonzero(hit[:-1] & ~np.concatenate([[False], hit[:-2]]))
-        ends = np.flatnonzero(hit[:-1] & ~hit[1:])
-        for a, b in zip(starts.tolist(), ends.tolist(), strict=True):
-            run, k = holders[owner[a]]
-            found[run].append((k, int(a - first[owner[a]]), int(b - first[owner[a]])))
+    compare()
     return [np.array(f, np.int32).reshape(-1, 3) for f in found]
 
 
