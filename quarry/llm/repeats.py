@@ -146,7 +146,8 @@ def _send(method: Method, folder: str, chunk: int, shared: np.ndarray, ranges: i
     for _, data, offsets in _slices(folder, chunk):
         items = method.items(data, offsets)
         first, last, lead = stretches(items, method.window, method.gram, shared)
-        heads = lead.astype(">u8").tobytes()
+        # Minimizers are small numbers; mixed, they spread evenly over the ranges.
+        heads = tb.mixed(lead).astype(">u8").tobytes()
         for k, (a, b) in enumerate(zip(first.tolist(), last.tolist(), strict=True)):
             key = heads[8 * k:8 * k + 8] + items.passage(a, b + method.window)
             places.setdefault(key, []).append(base + a)

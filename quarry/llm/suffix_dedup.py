@@ -24,7 +24,7 @@ from quarry.tables import load
 
 WINDOW, GRAM, HEAD = 200, 100, 8
 #: Windows are compared once about this many bytes of suffixes have come together.
-COMPARE_BYTES = 2 << 20
+COMPARE_BYTES = 1 << 20
 
 
 def shared_prefix(a: bytes, b: bytes, known: int = 0) -> int:
