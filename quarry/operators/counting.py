@@ -48,18 +48,9 @@ def popularity(ratings: DataFrame, item: str = "movie_id", count_col: str = "n",
     return counts.orderBy(first, F.col(item).asc())
 
 
-# Largest lookup table, in rows, that is shipped whole to every task.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def with_names(df: DataFrame, names: DataFrame, key: str,
-               max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def with_names(df: DataFrame, names: DataFrame, key: str) -> DataFrame:
     """Left-join a one-row-per-key lookup table, keeping every row of ``df``.
 
-    Lookup tables are catalogs that grow with the number of items, not with the facts. The
-    table is counted first; up to ``max_broadcast_rows`` rows it is shipped to every task, so
-    the facts are not shuffled for the lookup. A larger table falls back to a shuffled join.
+    Spark ships the lookup table to every task if it turns out small enough at run time.
     """
-    if names.count() <= max_broadcast_rows:
-        names = F.broadcast(names)
     return df.join(names, key, "left")

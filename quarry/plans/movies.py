@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry import tables
+from quarry.functions.dates import utc_date
 from quarry.operators import similarity as sim
 from quarry.operators.counting import (popularity, top_k, value_counts, with_names)
 from quarry.operators.summaries import first_minus_rest, reductions
@@ -26,7 +27,7 @@ MIN_SUPPORT = 50
 TOP_SIMILAR = 10
 TOP_MOVIES = 20
 TOP_RATED_MIN_COUNT = 100
-DEFAULT_TARGET_MOVIE = 1
+DEFAULT_TARGET_MOVIE = 97
 SORTED_PAIRS_SCHEMA = "movie1 bigint, movie2 bigint, score double, support bigint"
 
 
@@ -143,7 +144,7 @@ def ordered_fold(ratings: DataFrame) -> DataFrame:
 def ratings_by_year(ratings: DataFrame) -> DataFrame:
     """Per UTC year of ``ts``: all rating rows, valid (1-5) rows, their mean, and active users
     and movies, oldest year first."""
-    year = F.year(F.timestamp_seconds("ts")).alias("year")
+    year = F.year(utc_date("ts")).alias("year")
     valid = F.when(F.col("rating").between(1, 5), F.col("rating"))
     per_user = ratings.groupBy(year, "user_id", "movie_id").agg(
         F.count(F.lit(1)).alias("rows"), F.count(valid).alias("valid"),
@@ -197,7 +198,7 @@ def ingest_ratings(spark: SparkSession, ratings: DataFrame, target: str) -> Data
     """Store clean ratings partitioned by the UTC year of ``ts``, and the rejects; rerun replaces."""
     clean, rejects = clean_ratings(ratings)
     store_and_reload(spark, rejects, f"{target}_rejects")
-    with_year = clean.withColumn("year", F.year(F.timestamp_seconds("ts")))
+    with_year = clean.withColumn("year", F.year(utc_date("ts")))
     return store_and_reload(spark, with_year, target, partition_by=["year"]).select(*clean.columns)
 
 
