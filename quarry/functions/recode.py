@@ -23,3 +23,11 @@ def recode(code: Column | str, mapping: dict[str, str], default: str = UNKNOWN)
     c = F.col(code) if isinstance(code, str) else code
     lookup = F.create_map(*[F.lit(v) for v in chain.from_iterable(mapping.items())])
     return F.coalesce(F.try_element_at(lookup, c), F.lit(default))
+
+
+def age_band(age: Column) -> Column:
+    """The ten-year band of an age, such as '30-39'; impossible and unknown ages apart."""
+    low = (F.floor(age / 10) * 10).cast("int")
+    band = F.concat(low.cast("string"), F.lit("-"), (low + 9).cast("string"))
+    return (F.when(age.isNull(), "unknown").when(age.between(1, 120), band)
+            .otherwise("impossible"))

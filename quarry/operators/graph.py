@@ -7,8 +7,9 @@ deterministic, so a step that is written again only repeats identical rows, whic
 collapse. Reading a step back from storage also cuts the plan's lineage, so the plan of level
 10 is as small as the plan of level 1.
 
-Edges are repartitioned by source once and cached for the run, so each level shuffles only
-its frontier; Spark broadcasts a frontier that is small at run time.
+Edges are read from their stored table at every level. Spark broadcasts a frontier that is small
+at run time, so the edges stay where they are, and otherwise splits the edges of a hub vertex over
+several tasks.
 """
 
 from __future__ import annotations
@@ -63,8 +64,65 @@ def _write_counted(df: DataFrame, path: str, part_col: str, counted,
     return int(obs.get["n"])
 
 
-def _prepared_edges(edges: DataFrame) -> DataFrame:
-    return edges.select("src", "dst").repartition("src").persist()
+def clustering(edges: DataFrame, vertex_ids: DataFrame) -> DataFrame:
+    """Neighbours, triangles and clustering coefficient of every vertex, direction ignored.
+
+    Every edge points from its end with fewer neighbours to the other. A triangle is then found
+    once, at the corner with the fewest neighbours, and even a hub has few edges pointing out, so
+    the pairs to be checked stay near the number of edges times its square root.
+    """
+    pairs = (edges.where(F.col("src") != F.col("dst"))
+             .select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+             .distinct())
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    degree = ends.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+    sized = (pairs.join(degree.select(F.col("id").alias("a"), F.col("n").alias("na")), "a")
+             .join(degree.select(F.col("id").alias("b"), F.col("n").alias("nb")), "b"))
+    swap = F.struct("na", "a") > F.struct("nb", "b")
+    out = sized.select(F.when(swap, F.col("b")).otherwise(F.col("a")).alias("u"),
+                       F.when(swap, F.col("a")).otherwise(F.col("b")).alias("v"))
+    wedges = out.select("u", "v").join(out.select("u", F.col("v").alias("w")), "u").where("v < w")
+    closed = wedges.join(pairs.select(F.col("a").alias("v"), F.col("b").alias("w")), ["v", "w"])
+    triangles = (closed.select(F.explode(F.array("u", "v", "w")).alias("id"))
+                 .groupBy("id").agg(F.count(F.lit(1)).alias("t")))
+    n, t = F.coalesce("n", F.lit(0)), F.coalesce("t", F.lit(0))
+    return vertex_ids.join(degree, "id", "left").join(triangles, "id", "left").select(
+        "id", n.alias("n_neighbors"), t.alias("n_triangles"),
+        F.when(n > 1, 2 * t / (n * (n - 1))).alias("clustering"))
+
+
+def pagerank(spark: SparkSession, edges: DataFrame, vertex_ids: DataFrame, state_dir: str,
+             damping: float = 0.85, tolerance: float = 1e-4, stride: int = 6) -> DataFrame:
+    """(id, score): the stationary scores, which sum to 1.
+
+    What vertices without outgoing edges hold goes to all vertices alike, which scales all scores
+    by one factor; so the iteration leaves it out and the result is scaled to sum to 1. Scores are
+    stored every ``stride`` steps, which keeps plans short, until none has moved by more than
+    ``tolerance`` of itself since the last time.
+    """
+    out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
+    edges.select("src", "dst").join(out, "src").write.parquet(f"{state_dir}/links")
+    links = spark.read.parquet(f"{state_dir}/links")
+    vertex_ids.select("id", F.lit(1 / (1 - damping)).alias("score")).write.parquet(
+        f"{state_dir}/step=0")
+    step, change = 0, 1.0
+    while change > tolerance:
+        old = spark.read.parquet(f"{state_dir}/step={step}")
+        scores = old
+        for _ in range(stride):
+            got = (links.join(scores, links["src"] == scores["id"])
+                   .groupBy("dst").agg(F.sum(F.col("score") / F.col("out")).alias("got")))
+            scores = old.select("id").join(got, F.col("id") == F.col("dst"), "left").select(
+                "id", (1 + damping * F.coalesce("got", F.lit(0.0))).alias("score"))
+        step += 1
+        scores.write.parquet(f"{state_dir}/step={step}")
+        moved = F.abs(F.col("score") - F.col("before")) / F.col("score")
+        change = (spark.read.parquet(f"{state_dir}/step={step}")
+                  .join(old.withColumnRenamed("score", "before"), "id")
+                  .agg(F.max(moved)).first()[0]) or 0.0
+    scores = spark.read.parquet(f"{state_dir}/step={step}")
+    total = scores.agg(F.sum("score")).first()[0] or 1.0
+    return scores.select("id", (F.col("score") / total).alias("score"))
 
 
 def bfs_distances(spark: SparkSession, edges: DataFrame, source: int, state_dir: str,
@@ -84,37 +142,37 @@ def bfs_distances(spark: SparkSession, edges: DataFrame, source: int, state_dir:
         _record(spark, state_dir, 0, 1)
         last = (0, 1)
     level, size = last
-    graph = _prepared_edges(edges)
     done_now = 0
-    try:
-        while size > 0 and level < max_depth and (stop_after is None or done_now < stop_after):
-            stored = spark.read.parquet(levels).where(F.col("distance") <= level)
-            frontier = stored.where(F.col("distance") == level).select("id").distinct()
-            reached = (frontier.join(graph, frontier["id"] == graph["src"])
-                       .select(F.col("dst").alias("id")).distinct()
-                       .join(stored.select("id"), "id", "left_anti"))
-            level += 1
-            size = _write_counted(reached.withColumn("distance", F.lit(level)), levels,
-                                  "distance", F.lit(1))
-            _record(spark, state_dir, level, size)
-            done_now += 1
-    finally:
-        graph.unpersist()
+    while size > 0 and level < max_depth and (stop_after is None or done_now < stop_after):
+        level, size = _next_level(spark, edges, levels, level)
+        _record(spark, state_dir, level, size)
+        done_now += 1
     return (spark.read.parquet(levels).where(F.col("distance") <= level)
             .groupBy(F.col("id").cast("bigint").alias("id"))
             .agg(F.min("distance").cast("int").alias("distance")))
 
 
-def separation(spark: SparkSession, listings: DataFrame, source: int, target: int,
+def _next_level(spark: SparkSession, edges: DataFrame, levels: str, level: int
+                ) -> tuple[int, int]:
+    """Store the vertices first reached from ``level``; the new level and its size."""
+    stored = spark.read.parquet(levels).where(F.col("distance") <= level)
+    frontier = stored.where(F.col("distance") == level).select("id").distinct()
+    reached = (frontier.join(edges, frontier["id"] == edges["src"])
+               .select(F.col("dst").alias("id")).distinct()
+               .join(stored.select("id"), "id", "left_anti"))
+    return level + 1, _write_counted(reached.withColumn("distance", F.lit(level + 1)), levels,
+                                     "distance", F.lit(1))
+
+
+def separation(spark: SparkSession, edges: DataFrame, source: int, target: int,
                state_dir: str, max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
     """First search level with a listed edge into ``target``, and how many such listings.
 
-    ``listings`` are (src, dst) edge listings with repeats. hits(L) counts listings u -> target
+    ``edges`` are (src, dst, n) with the number of times each edge is listed. hits(L) counts listings u -> target
     with u at distance L - 1 from ``source``. The search stops at the first level with a hit,
     or when the frontier is empty; one row (hops, hits), or none. With source = target the
     answer is the shortest cycle through it.
     """
-    weighted = listings.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
     levels = f"{state_dir}/levels"
     last = _last_step(spark, state_dir)
     if last is None:
@@ -123,25 +181,16 @@ def separation(spark: SparkSession, listings: DataFrame, source: int, target: in
         _record(spark, state_dir, 0, 1)
         last = (0, 1)
     level, size = last
-    graph = weighted.select("src", "dst", "mult").repartition("src").persist()
-    into_target = graph.where(F.col("dst") == target).select("src", "mult")
-    try:
-        while size > 0 and level < max_depth:
-            stored = spark.read.parquet(levels).where(F.col("distance") <= level)
-            frontier = stored.where(F.col("distance") == level).select("id").distinct()
-            hits = (frontier.join(into_target, frontier["id"] == into_target["src"])
-                    .agg(F.sum("mult").alias("hits")).collect()[0]["hits"])
-            if hits:
-                return spark.createDataFrame([(level + 1, int(hits))], "hops int, hits bigint")
-            reached = (frontier.join(graph, frontier["id"] == graph["src"])
-                       .select(F.col("dst").alias("id")).distinct()
-                       .join(stored.select("id"), "id", "left_anti"))
-            level += 1
-            size = _write_counted(reached.withColumn("distance", F.lit(level)), levels,
-                                  "distance", F.lit(1))
-            _record(spark, state_dir, level, size)
-    finally:
-        graph.unpersist()
+    into_target = edges.where(F.col("dst") == target).select("src", "n")
+    while size > 0 and level < max_depth:
+        frontier = (spark.read.parquet(levels).where(F.col("distance") == level)
+                    .select("id").distinct())
+        hits = (frontier.join(into_target, frontier["id"] == into_target["src"])
+                .agg(F.sum("n").alias("hits")).collect()[0]["hits"])
+        if hits:
+            return spark.createDataFrame([(level + 1, int(hits))], "hops int, hits bigint")
+        level, size = _next_level(spark, edges, levels, level)
+        _record(spark, state_dir, level, size)
     return spark.createDataFrame([], "hops int, hits bigint")
 
 

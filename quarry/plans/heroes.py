@@ -7,8 +7,11 @@ appeared with. ``hero_names(line_no, line_bytes)`` holds raw ISO-8859-1 lines su
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from quarry import tables
 from quarry.functions import arrays
@@ -16,9 +19,9 @@ from quarry.functions.text import split_keeping_all
 from quarry.operators import graph as g
 from quarry.operators.counting import top_k, value_counts
 from quarry.session import checkpoint_dir, output_dir, state_key
-from quarry.sources.graph import (decode_name_lines, distinct_edges, edge_listings,
-                                  name_lookup, parse_adjacency, parse_quoted_names, vertices)
-from quarry.sources.sinks import store_and_reload
+from quarry.sources.graph import (counted_edges, decode_name_lines, name_lookup,
+                                  parse_adjacency, parse_quoted_names, vertices)
+from quarry.sources.sinks import read_current, store_and_reload
 
 TOP_RAW_SPLIT = 20
 DEFAULT_SOURCE = 1
@@ -35,9 +38,23 @@ def _names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _state_dir(spark: SparkSession, job: str, data_dir: str, *params: object) -> str:
-    """Progress folder of an iterative job, keyed by its input files and parameters."""
-    files = sorted(tables.load(spark, data_dir, tables.GRAPH_LINES).inputFiles())
-    return f"{checkpoint_dir(spark)}/{job}/{state_key(*files, *params)}"
+    """Progress folder of an iterative job, for this content of the table and these parameters."""
+    content = tables.content_key(spark, data_dir, tables.GRAPH_LINES)
+    return f"{checkpoint_dir(spark)}/{job}/{state_key(content, *params)}"
+
+
+def stored_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct edges (src, dst, n) as a stored table, made again when the lines change.
+
+    Rows are spread by both ends, so a hub vertex doesn't fill one file.
+    """
+    path = (f"{output_dir(spark)}/hero_edges/"
+            f"{state_key(tables.content_key(spark, data_dir, tables.GRAPH_LINES))}")
+    try:
+        return read_current(spark, path)
+    except AnalysisException:
+        edges = counted_edges(parse_adjacency(_graph_lines(spark, data_dir)))
+        return store_and_reload(spark, edges.repartition("src", "dst"), path)
 
 
 def hero_names(raw: DataFrame) -> DataFrame:
@@ -113,9 +130,7 @@ def parse_adjacency_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hero_edges_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct directed edges, stored as a table for the search jobs."""
-    edges = distinct_edges(parse_adjacency(_graph_lines(spark, data_dir)))
-    return store_and_reload(spark, edges.repartition("src").sortWithinPartitions("src", "dst"),
-                            f"{output_dir(spark)}/hero_edges")
+    return stored_edges(spark, data_dir).select("src", "dst")
 
 
 def hero_degree_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +163,7 @@ def parse_hero_names_quoted_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def bfs_distances_job(spark: SparkSession, data_dir: str, source: int = DEFAULT_SOURCE,
                       max_depth: int = MAX_DEPTH) -> DataFrame:
-    edges = distinct_edges(parse_adjacency(_graph_lines(spark, data_dir)))
+    edges = stored_edges(spark, data_dir)
     state = _state_dir(spark, "bfs_distances", data_dir, source, max_depth)
     dist = g.bfs_distances(spark, edges, source, state, max_depth)
     return dist.select(F.col("id").alias("hero_id"), "distance")
@@ -157,9 +172,9 @@ def bfs_distances_job(spark: SparkSession, data_dir: str, source: int = DEFAULT_
 def degrees_of_separation_job(spark: SparkSession, data_dir: str, source: int = DEFAULT_SOURCE,
                               target: int = DEFAULT_TARGET, max_depth: int = MAX_DEPTH
                               ) -> DataFrame:
-    listings = edge_listings(parse_adjacency(_graph_lines(spark, data_dir)))
+    edges = stored_edges(spark, data_dir)
     state = _state_dir(spark, "degrees_of_separation", data_dir, source, target, max_depth)
-    return g.separation(spark, listings, source, target, state, max_depth)
+    return g.separation(spark, edges, source, target, state, max_depth)
 
 
 def separation_histogram_job(spark: SparkSession, data_dir: str, source: int = DEFAULT_SOURCE,
@@ -170,10 +185,22 @@ def separation_histogram_job(spark: SparkSession, data_dir: str, source: int = D
     return separation_histogram(distances, everyone)
 
 
+def hero_clustering_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    ids = vertices(parse_adjacency(_graph_lines(spark, data_dir)))
+    return g.clustering(stored_edges(spark, data_dir), ids).withColumnRenamed("id", "hero_id")
+
+
+def hero_pagerank_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    ids = vertices(parse_adjacency(_graph_lines(spark, data_dir)))
+    folder = f"{checkpoint_dir(spark)}/hero_pagerank/{uuid.uuid4().hex}"
+    return g.pagerank(spark, stored_edges(spark, data_dir), ids, folder).withColumnRenamed(
+        "id", "hero_id")
+
+
 def hero_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
     adj = parse_adjacency(_graph_lines(spark, data_dir))
     state = _state_dir(spark, "hero_components", data_dir)
-    comps = g.connected_components(spark, distinct_edges(adj), vertices(adj), state)
+    comps = g.connected_components(spark, stored_edges(spark, data_dir), vertices(adj), state)
     return comps.select(F.col("id").alias("hero_id"), "component_id")
 
 

@@ -220,6 +220,19 @@ def movie_pearson_pairs(ratings: DataFrame) -> DataFrame:
     return sim.pearson_pairs(ratings, left_above=3)
 
 
+def rating_similarity(ratings: DataFrame) -> DataFrame:
+    """Cosine and Pearson similarity of every co-rated movie pair side by side.
+
+    Ratings may be fractional, such as half stars: sums of them are exact.
+    """
+    both = movie_cosine_pairs(ratings).withColumnRenamed("score", "cosine")
+    pearson = movie_pearson_pairs(ratings).select(
+        "movie1", "movie2", F.col("score").alias("pearson"), F.col("support").alias("n"))
+    return both.join(pearson, ["movie1", "movie2"], "left").select(
+        "movie1", "movie2", "cosine", "support", "pearson",
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("pearson_support"))
+
+
 def similar_movies_cosine(ratings: DataFrame, movies: DataFrame, target: int,
                           min_score: float = COSINE_MIN_SCORE, min_support: int = MIN_SUPPORT,
                           k: int = TOP_SIMILAR) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry import tables
+from quarry.functions.numeric import mean_rounded
+from quarry.functions.recode import age_band
 from quarry.functions.strings import fixed_decimals, reversed_text, upper, zero_padded
 from quarry.operators.counting import value_counts
 from quarry.operators.summaries import mean_by
@@ -41,6 +43,14 @@ def friends_by_age(people: DataFrame) -> DataFrame:
     return mean_by(people, "age", "num_friends", digits=2)
 
 
+def people_age_bands(people: DataFrame) -> DataFrame:
+    """People and their mean number of friends per ten-year age band; copies count once."""
+    return (people.dropDuplicates(["id"]).groupBy(age_band(F.col("age")).alias("age_band"))
+            .agg(F.count(F.lit(1)).alias("n_people"), F.sum("num_friends").alias("friends"),
+                 F.count("num_friends").alias("known"))
+            .select("age_band", "n_people", mean_rounded("friends", "known").alias("mean_friends")))
+
+
 def teenagers_sql(spark: SparkSession, people: DataFrame, low: int = TEEN_LOW,
                   high: int = TEEN_HIGH) -> DataFrame:
     """People aged ``low``..``high`` inclusive, answered by SQL over a registered view."""
@@ -117,6 +127,10 @@ def friends_by_age_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return friends_by_age(_people(spark, data_dir))
 
 
+def people_age_bands_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return people_age_bands(_people(spark, data_dir))
+
+
 def teenagers_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return teenagers_sql(spark, _people(spark, data_dir))
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from quarry import tables
 from quarry.functions.numeric import mean_rounded, tenths_celsius_to_fahrenheit
@@ -59,6 +60,43 @@ def station_temperature_range(readings: DataFrame) -> DataFrame:
     return both.withColumn("range_f", F.col("tmax_f") - F.col("tmin_f"))
 
 
+def station_climate_indices(readings: DataFrame) -> DataFrame:
+    """Per station and year: summer, icing and frost days, tropical nights, and the longest
+    summer and frost spells on consecutive dates.
+
+    Days on which a condition holds are numbered per station and year; within a spell the date
+    minus that number stays the same, so spells are groups and no row looks at another.
+    """
+    day = F.to_date(F.col("obs_date").cast("string"), "yyyyMMdd")
+    days = (readings.where(F.col("measure").isin(TMIN, TMAX) & has_value())
+            .groupBy("station_id", day.alias("day"))
+            .agg(F.max(F.when(F.col("measure") == TMIN, F.col("obs_value"))).alias("lo"),
+                 F.max(F.when(F.col("measure") == TMAX, F.col("obs_value"))).alias("hi"))
+            .withColumn("year", F.year("day")))
+    keys = ["station_id", "year"]
+
+    def number(measure: str, condition: Column) -> Column:
+        return F.when(F.count(measure) > 0, F.count_if(condition))
+
+    summer, frost = F.col("hi") > 250, F.col("lo") < 0
+    counts = days.groupBy(*keys).agg(
+        number("hi", summer).alias("summer_days"), number("hi", F.col("hi") < 0).alias("icing_days"),
+        number("lo", frost).alias("frost_days"),
+        number("lo", F.col("lo") > 200).alias("tropical_nights"))
+    marked = days.select(*keys, "day", F.explode(F.array_compact(F.array(
+        F.when(summer, "summer"), F.when(frost, "frost")))).alias("kind"))
+    nth = F.row_number().over(Window.partitionBy(*keys, "kind").orderBy("day"))
+    spells = (marked.withColumn("spell", F.date_sub("day", nth)).groupBy(*keys, "kind", "spell")
+              .agg(F.count(F.lit(1)).alias("n")).groupBy(*keys)
+              .agg(F.max(F.when(F.col("kind") == "summer", F.col("n"))).alias("s"),
+                   F.max(F.when(F.col("kind") == "frost", F.col("n"))).alias("f")))
+    longest = lambda spell, of: F.when(F.col(of).isNotNull(), F.coalesce(spell, F.lit(0)))
+    return counts.join(spells, keys, "left").select(
+        *keys, "summer_days", "icing_days", "frost_days", "tropical_nights",
+        longest("s", "summer_days").alias("longest_summer_spell"),
+        longest("f", "frost_days").alias("longest_frost_spell"))
+
+
 def recode_with_default(readings: DataFrame) -> DataFrame:
     """Rows per stored measure code with a readable label (``Unknown`` for other codes).
 
@@ -154,6 +192,10 @@ def station_temperature_range_job(spark: SparkSession, data_dir: str) -> DataFra
     return station_temperature_range(_readings(spark, data_dir))
 
 
+def station_climate_indices_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return station_climate_indices(_readings(spark, data_dir))
+
+
 def recode_with_default_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return recode_with_default(_readings(spark, data_dir))
 

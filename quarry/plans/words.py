@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from quarry import tables
 from quarry.functions.text import last_number_after_space, normalized_words, raw_words
 from quarry.operators.counting import top_k_per_group, value_counts
+from quarry.session import output_dir
+from quarry.sources.sinks import store_and_reload
 
 TOP_WORDS_PER_BOOK = 10
 APPROX_TOP_WORDS = 100
@@ -40,6 +42,19 @@ def words(lines: DataFrame, normalized: bool = True, keep: tuple[str, ...] = ())
             .select(*keep, F.explode("tokens").alias("word")))
 
 
+def book_word_index(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
+    """Per word and book, its occurrences and the lines it is on, stored in word order.
+
+    Occurrences are counted per line first, so a frequent word brings one row per line.
+    """
+    per_line = (words(lines, keep=("book_id", "line_no")).where("word != ''")
+                .groupBy("word", "book_id", "line_no").agg(F.count(F.lit(1)).alias("n")))
+    index = per_line.groupBy("word", "book_id").agg(
+        F.sum("n").alias("n"), F.sort_array(F.collect_list("line_no")).alias("line_nos"))
+    return store_and_reload(spark, index.repartitionByRange("word", "book_id")
+                            .sortWithinPartitions("word", "book_id"), target)
+
+
 def word_count_raw(lines: DataFrame) -> DataFrame:
     return value_counts(words(lines, normalized=False), "word")
 
@@ -95,6 +110,10 @@ def approx_top_words(lines: DataFrame, k: int = APPROX_TOP_WORDS,
 # ---------------------------------------------------------------- jobs over a data folder
 
 
+def book_word_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return book_word_index(spark, _lines(spark, data_dir), f"{output_dir(spark)}/book_word_index")
+
+
 def word_count_raw_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_count_raw(_lines(spark, data_dir))
 

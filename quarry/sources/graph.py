@@ -40,6 +40,12 @@ def distinct_edges(adjacency: DataFrame, id_col: str = "hero_id") -> DataFrame:
     return edge_listings(adjacency, id_col).distinct()
 
 
+def counted_edges(adjacency: DataFrame, id_col: str = "hero_id") -> DataFrame:
+    """Distinct directed edges and how often each is listed: ``(src, dst, n)``."""
+    return edge_listings(adjacency, id_col).groupBy("src", "dst").agg(
+        F.count(F.lit(1)).alias("n"))
+
+
 def vertices(adjacency: DataFrame, id_col: str = "hero_id") -> DataFrame:
     """Every id that starts a line or is listed as a neighbour, once."""
     heads = adjacency.select(F.col(id_col).alias("id"))

@@ -38,14 +38,16 @@ def store_and_reload(spark: SparkSession, df: DataFrame, path: str,
     """Store ``df`` as a new version of the table at ``path``; return that version."""
     target = new_version(path)
     write_table(df, target, partition_by)
+    (spark.createDataFrame([(target.rpartition("/")[2],)], "name string").coalesce(1)
+     .write.mode("append").parquet(f"{path.rstrip('/')}/_complete"))
     return spark.read.parquet(target).select(*df.columns)
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """The newest stored version of the table at ``path``."""
-    versions = spark.read.parquet(path)
-    newest = versions.agg(F.max(VERSION_COL)).first()[0]
-    return versions.where(F.col(VERSION_COL) == newest).drop(VERSION_COL)
+    """The newest complete version of the table at ``path``, also if it has no rows."""
+    path = path.rstrip("/")
+    newest = spark.read.parquet(f"{path}/_complete").agg(F.max("name")).first()[0]
+    return spark.read.parquet(f"{path}/{newest}")
 
 
 def write_sorted_text(df: DataFrame, path: str, order_by: Sequence[str],

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import random
+
+import pytest
+
 from helpers import rows
 from quarry.operators import graph as g
 from quarry.plans import heroes as H
-from quarry.sources.graph import distinct_edges, edge_listings, parse_adjacency, vertices
+from quarry.sources.graph import counted_edges, distinct_edges, parse_adjacency, vertices
 
 LINES = ["1 2 3 ", "1 4", "2 1 5", "3 1 5", "4 1", "5 2 3 6", "6 5", "7", "8"]
 # Made-up name lines, stored as ISO-8859-1 bytes; the last two are junk.
@@ -62,10 +66,10 @@ def test_bfs_resumes_after_stop(spark, scratch_dir):
 
 
 def test_separation(spark, scratch_dir):
-    listings = edge_listings(parse_adjacency(lines(spark)))
+    edges = counted_edges(parse_adjacency(lines(spark)))
     cases = {5: [(2, 2)], 6: [(3, 1)], 1: [(2, 3)], 7: []}
     for target, want in cases.items():
-        got = rows(g.separation(spark, listings, 1, target, f"{scratch_dir}/{target}"))
+        got = rows(g.separation(spark, edges, 1, target, f"{scratch_dir}/{target}"))
         assert got == want, target
 
 
@@ -86,6 +90,32 @@ def test_components_on_a_long_path_take_few_rounds(spark, scratch_dir):
     assert spark.read.parquet(f"{scratch_dir}/progress").count() <= 12
 
 
+def test_searches_follow_a_rewritten_table(spark, scratch_dir):
+    """Progress made on the old lines isn't used for the new ones."""
+    jobs = [H.bfs_distances_job, H.degrees_of_separation_job, H.separation_histogram_job,
+            H.hero_components_job]
+    answers = []
+    for text in (["1 2", "2 3", "9 8"], ["1 " + " ".join(map(str, range(3, 400))), "399 2", "2 9"]):
+        spark.createDataFrame(list(enumerate(text)), "line_no bigint, line string").write.mode(
+            "overwrite").parquet(f"{scratch_dir}/graph_lines.parquet")
+        answers.append([sorted(rows(job(spark, scratch_dir)), key=str) for job in jobs])
+    assert answers[0][0] == [(1, 0), (2, 1), (3, 2)] and answers[0][1] == [(1, 1)]
+    assert (2, 2) in answers[1][0] and answers[1][1] == [(2, 1)]
+    assert {c for _, c in answers[1][3]} == {1}
+
+
+def test_edges_of_a_hub_are_spread(spark, scratch_dir):
+    line = "1 " + " ".join(map(str, range(2, 900)))
+    spark.createDataFrame([(1, line)], "line_no bigint, line string").write.parquet(
+        f"{scratch_dir}/graph_lines.parquet")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        edges = H.stored_edges(spark, scratch_dir)
+        assert edges.select("_metadata.file_path").distinct().count() == 8
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_array_transforms(spark):
     df = spark.createDataFrame([(1, "5 2 3 6 3 5"), (2, "7")], "line_no bigint, line string")
     got = rows(H.array_transforms(df).orderBy("line_no"))
@@ -98,3 +128,33 @@ def test_separation_histogram_counts_unreached(spark):
     verts = spark.createDataFrame([(1,), (2,), (3,), (4,)], "id bigint")
     assert sorted(rows(H.separation_histogram(dist, verts)), key=str) == sorted(
         [(0, 1), (1, 1), (None, 2)], key=str)
+
+
+def _random_edges(spark):
+    rng = random.Random(5)
+    edges = {(rng.randrange(40), int(40 * rng.random() ** 2)) for _ in range(220)}
+    edges = {(a, b) for a, b in edges if a not in (7, 8)}  # two vertices that nothing leaves
+    ids = sorted({v for e in edges for v in e} | {77})
+    return (edges, ids, spark.createDataFrame(sorted(edges), "src bigint, dst bigint"),
+            spark.createDataFrame([(i,) for i in ids], "id bigint"))
+
+
+def test_clustering_matches_neighbour_sets(spark):
+    edges, ids, df, vertex_ids = _random_edges(spark)
+    near = {i: {b for a, b in edges if a == i} | {a for a, b in edges if b == i} for i in ids}
+    near = {i: s - {i} for i, s in near.items()}
+    for i, n, t, c in rows(g.clustering(df, vertex_ids)):
+        linked = sum(b in near[a] for a in near[i] for b in near[i]) // 2
+        assert (n, t) == (len(near[i]), linked)
+        assert c == (None if n < 2 else pytest.approx(2 * linked / (n * (n - 1))))
+
+
+def test_pagerank_solves_its_equation(spark, scratch_dir):
+    edges, ids, df, vertex_ids = _random_edges(spark)
+    score = dict(rows(g.pagerank(spark, df, vertex_ids, f"{scratch_dir}/rank")))
+    out = {i: sum(a == i for a, _ in edges) for i in ids}
+    dead = sum(score[i] for i in ids if not out[i])
+    assert sum(score.values()) == pytest.approx(1)
+    for i in ids:
+        got = sum(score[a] / out[a] for a, b in edges if b == i)
+        assert score[i] == pytest.approx(0.15 / len(ids) + 0.85 * (got + dead / len(ids)), rel=5e-4)

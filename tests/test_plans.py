@@ -37,7 +37,7 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir):
 def test_single_target_similarity_does_not_pair_every_movie(spark, small_dir):
     text = plan_text(movies.similar_movies_cosine_job(spark, small_dir))
     # The target filter reaches the scan of the target's ratings.
-    assert "EqualTo(movie_id,1)" in text
+    assert f"EqualTo(movie_id,{movies.DEFAULT_TARGET_MOVIE})" in text
 
 
 def test_hot_users_are_sliced(spark):
@@ -46,9 +46,10 @@ def test_hot_users_are_sliced(spark):
     # Made-up ratings: user 1 rates 40 movies, everyone else two.
     data = [(1, m, 4, m) for m in range(40)] + [(u, m, 3, 0) for u in range(2, 30) for m in (1, 2)]
     df = spark.createDataFrame(data, "user_id bigint, movie_id bigint, rating int, ts bigint")
-    sliced = plan_text(sim.cosine_pairs(df, slice_rows=8))
-    plain = plan_text(sim.cosine_pairs(df, slice_rows=1000))
-    assert "sequence" in sliced and "sequence" not in plain
+    rows = sim.collapse_copies(df)
+    pairs = {n: sorted(map(tuple, sim.co_ratings(rows, slice_rows=n).collect())) for n in (8, 1000)}
+    assert len(pairs[8]) == 40 * 39 // 2 + 28 and pairs[8] == pairs[1000]
+    assert "slice" in plan_text(sim.co_ratings(rows, slice_rows=8))
     assert sim.cosine_pairs(df, slice_rows=8).count() == 40 * 39 // 2
 
 
