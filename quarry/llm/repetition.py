@@ -78,12 +78,14 @@ def measure(docs: DataFrame, keep: Sequence[str] = ("doc_id",), text_col: str =
     windows) and line_chars (word characters of lines equal to an earlier one).
     """
     sizes = sorted({BASE_WINDOW, *windows})
+    inside = list(keep).index(text_col) if text_col in keep else None  # a text is sent only once
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
              *(f"chars_{n}" for n in sizes), "line_chars"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = tb.as_bytes(batch.column(1))
+            texts = batch.column(1) if inside is None else batch.column(0).field(inside)
+            data, offsets = tb.as_bytes(texts)
             for lo, hi in tb.slices(offsets):
                 own = offsets[lo:hi + 1]
                 found = _measure(data[own[0]:own[-1]], own - own[0], sizes)
@@ -91,7 +93,8 @@ def measure(docs: DataFrame, keep: Sequence[str] = ("doc_id",), text_col: str =
                     [batch.column(0)[lo:hi], *(pa.array(found[n], pa.int64()) for n in names)],
                     names=["kept_row", *names])
 
-    rows = docs.select(F.struct(*keep).alias("kept_row"), F.col(text_col).alias("text"))
+    rows = docs.select(F.struct(*keep).alias("kept_row"),
+                       *([F.col(text_col).alias("text")] if inside is None else []))
     schema = StructType([rows.schema["kept_row"], *(StructField(n, LongType()) for n in names)])
     return rows.mapInArrow(run, schema)
 
