@@ -12,15 +12,18 @@ movies whose unit factor vectors fall into a common hash bucket are compared.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml.feature import BucketedRandomProjectionLSH
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from quarry.operators.counting import top_k_per_group
+from quarry.operators.similarity import partners
 from quarry.sources.sinks import new_version
 
 
@@ -101,31 +104,77 @@ def predict_ratings(spark: SparkSession, model_dir: str, pairs: DataFrame) -> Da
         "prediction", "b_movie", "b_user", "base")
 
 
+def numbered(values: DataFrame, column: str, parts: int = 64) -> DataFrame:
+    """(column, number): every distinct value with a number from 0 up, without gaps.
+
+    Values are counted in ``parts`` groups by hash and numbered within each, so no task sees all.
+    """
+    part = F.pmod(F.xxhash64(column), F.lit(parts))
+    distinct = values.select(column).distinct().withColumn("part", part)
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = distinct.groupBy("part").agg(F.count(F.lit(1)).alias("n")).select(
+        "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    within = F.row_number().over(Window.partitionBy("part").orderBy(column)) - 1
+    return distinct.withColumn("within", within).join(starts, "part").select(
+        column, (F.col("start") + F.col("within")).cast("int").alias("number"))
+
+
 def item_factors(ratings: DataFrame, params: RatingModelParams = RatingModelParams()) -> DataFrame:
-    """(movie_id, unit-length factor vector) from ALS on the given ratings."""
-    model = _als(params, "rating").fit(ratings.select("user_id", "movie_id", "rating"))
-    f = model.itemFactors
+    """(movie_id, unit-length factor array) from ALS on the given ratings.
+
+    ALS takes 32-bit ids, so users and movies of any id are numbered first.
+    """
+    users, movies = numbered(ratings, "user_id"), numbered(ratings, "movie_id")
+    rows = (ratings.join(users.withColumnRenamed("number", "user_no"), "user_id")
+            .join(movies.withColumnRenamed("number", "movie_no"), "movie_id")
+            .select(F.col("user_no").alias("user_id"), F.col("movie_no").alias("movie_id"),
+                    "rating"))
+    factors = _als(params, "rating").fit(rows).itemFactors
     norm = F.sqrt(F.aggregate("features", F.lit(0.0), lambda acc, x: acc + x * x))
     unit = F.transform("features", lambda x: x / norm)
-    return f.select(F.col("id").cast("bigint").alias("movie_id"),
-                    array_to_vector(unit).alias("vec"))
+    return factors.join(movies, factors["id"] == movies["number"]).select(
+        "movie_id", unit.alias("vec"))
+
+
+def _sides(bits: int, tables: int, rank: int, seed: int) -> Callable[[Column | str], Column]:
+    """For each table, the side of ``bits`` random planes that a vector lies on, as a number."""
+    planes = np.random.default_rng(seed).standard_normal((rank, tables * bits))
+
+    @F.pandas_udf("array<bigint>")
+    def sides(vectors: pd.Series) -> pd.Series:
+        above = np.stack(vectors.to_numpy()) @ planes > 0
+        numbers = above.reshape(len(vectors), tables, bits) @ (1 << np.arange(bits))
+        return pd.Series(list(numbers + (np.arange(tables) << bits)))
+
+    return sides
+
+
+def lsh_bits(n_items: int, per_bucket: int = 64) -> int:
+    """Planes per table: one more whenever the catalog doubles, so buckets keep their size."""
+    return max(1, (max(n_items, 1) // per_bucket).bit_length())
 
 
 def similar_by_factors(factors: DataFrame, k: int = 10, min_cosine: float = 0.5,
-                       bucket_length: float = 0.05, tables: int = 4, seed: int = 11) -> DataFrame:
+                       tables: int = 24, seed: int = 11) -> DataFrame:
     """Per movie, up to ``k`` partners with the highest factor cosine above ``min_cosine``.
 
-    For unit vectors, cosine c and Euclidean distance d satisfy d^2 = 2 - 2c, so a distance
-    threshold on the LSH join is a cosine threshold.
+    Movies are compared if they lie on the same side of all random planes of some table.
     """
-    lsh = BucketedRandomProjectionLSH(inputCol="vec", outputCol="h", bucketLength=bucket_length,
-                                      numHashTables=tables, seed=seed).fit(factors)
-    max_dist = (2.0 - 2.0 * min_cosine) ** 0.5
-    joined = lsh.approxSimilarityJoin(factors, factors, max_dist, distCol="dist")
-    pairs = (joined.select(F.col("datasetA.movie_id").alias("movie_id"),
-                           F.col("datasetB.movie_id").alias("partner_id"),
-                           (1.0 - F.col("dist") * F.col("dist") / 2.0).alias("score"))
-             .where(F.col("movie_id") != F.col("partner_id")))
-    ranked = top_k_per_group(pairs, ["movie_id"],
+    n, first = factors.count(), factors.first()
+    if first is None:
+        return factors.sparkSession.createDataFrame(
+            [], "movie_id bigint, rank_no int, partner_id bigint, score double")
+    sides = _sides(lsh_bits(n), tables, len(first["vec"]), seed)
+    placed = factors.select("movie_id", F.explode(sides("vec")).alias("bucket"))
+    close = (placed.join(placed.withColumnRenamed("movie_id", "partner_id"), "bucket")
+             .where("movie_id < partner_id").select("movie_id", "partner_id").distinct())
+    products = F.zip_with("vec", "other", lambda x, y: x * y)
+    scored = (close.join(factors, "movie_id")
+              .join(factors.select(F.col("movie_id").alias("partner_id"),
+                                   F.col("vec").alias("other")), "partner_id")
+              .select(F.col("movie_id").alias("movie1"), F.col("partner_id").alias("movie2"),
+                      F.aggregate(products, F.lit(0.0), lambda acc, x: acc + x).alias("score"),
+                      F.lit(0).alias("support")).where(F.col("score") >= min_cosine))
+    ranked = top_k_per_group(partners(scored), ["movie_id"],
                              [F.col("score").desc(), F.col("partner_id").asc()], k)
     return ranked.select("movie_id", F.col("rank_no").cast("int"), "partner_id", "score")

@@ -82,7 +82,7 @@ def test_sampled_cosine_stays_close_on_well_supported_pairs(spark):
 def test_latent_factor_neighbours_are_ranked_exact_cosines(spark):
     ratings = tables.load(spark, f"{data_root()}/sf0.01", tables.RATINGS)
     factors = m.item_factors(sim.latest_valid(ratings)).persist()
-    vec = {r[0]: r[1].toArray() for r in rows(factors)}
+    vec = {r[0]: r[1] for r in rows(factors)}
     got = rows(m.similar_by_factors(factors, k=10, min_cosine=0.5))
     by_movie = defaultdict(list)
     for movie, rank, partner, score in got:
