@@ -27,7 +27,7 @@ from quarry.tables import load
 BLOCK_DOCS = 16
 FRAME_PARTS = 200
 #: Documents are numbered within stretches of about this many of one source.
-STRETCH_DOCS = 100_000
+STRETCH_DOCS = 10_000
 FRAMES = ("source string, item bigint, first_frame bigint, last_frame bigint, frame_slots bigint, "
           "start bigint, release bigint, deadline bigint, slot bigint")
 

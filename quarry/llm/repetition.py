@@ -73,9 +73,10 @@ def measure(docs: DataFrame, keep: Sequence[str] = ("doc_id",), text_col: str =
             windows: Mapping[int, float] = MAX_RUN_COVERAGE) -> DataFrame:
     """Word, symbol and repetition counts of every whole text.
 
-    Columns: ``kept_row``, a struct of the ``keep`` columns, then n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words (words inside
-    3-word windows that occur twice or more), chars_N (word characters inside repeated N-word
-    windows) and line_chars (word characters of lines equal to an earlier one).
+    Columns: ``kept_row``, a struct of the ``keep`` columns, then n_words, word_chars, n_symbols,
+    n_dup_lines, n_repeat_words (words inside 3-word windows that occur twice or more), chars_N
+    (word characters inside repeated N-word windows) and line_chars (word characters of lines
+    equal to an earlier one).
     """
     sizes = sorted({BASE_WINDOW, *windows})
     inside = list(keep).index(text_col) if text_col in keep else None  # a text is sent only once
