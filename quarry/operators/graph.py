@@ -92,7 +92,7 @@ def clustering(edges: DataFrame, vertex_ids: DataFrame) -> DataFrame:
 
 
 def pagerank(spark: SparkSession, edges: DataFrame, vertex_ids: DataFrame, state_dir: str,
-             damping: float = 0.85, tolerance: float = 1e-4, stride: int = 6) -> DataFrame:
+             damping: float = 0.85, tolerance: float = 2e-4, stride: int = 5) -> DataFrame:
     """(id, score): the stationary scores, which sum to 1.
 
     What vertices without outgoing edges hold goes to all vertices alike, which scales all scores
@@ -110,10 +110,10 @@ def pagerank(spark: SparkSession, edges: DataFrame, vertex_ids: DataFrame, state
         old = spark.read.parquet(f"{state_dir}/step={step}")
         scores = old
         for _ in range(stride):
-            got = (links.join(scores, links["src"] == scores["id"])
-                   .groupBy("dst").agg(F.sum(F.col("score") / F.col("out")).alias("got")))
-            scores = old.select("id").join(got, F.col("id") == F.col("dst"), "left").select(
-                "id", (1 + damping * F.coalesce("got", F.lit(0.0))).alias("score"))
+            got = links.join(scores, links["src"] == scores["id"]).select(
+                F.col("dst").alias("id"), (damping * F.col("score") / F.col("out")).alias("part"))
+            scores = (got.unionByName(old.select("id", F.lit(1.0).alias("part")))
+                      .groupBy("id").agg(F.sum("part").alias("score")))
         step += 1
         scores.write.parquet(f"{state_dir}/step={step}")
         moved = F.abs(F.col("score") - F.col("before")) / F.col("score")
