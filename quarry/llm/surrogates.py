@@ -46,15 +46,26 @@ _PLACES = {ch: (alphabet, k) for small in ALPHABETS for alphabet in (small, smal
 _HEX = "0123456789abcdef"
 _NAMES = {name: names.split() for names in GIVEN_NAMES for name in names.split()}
 _SECRET_WORDS = SECRET_WORDS.split()
-_LEADS = {w for t in TITLES.split() for w in (t, t + ".")} | set(_NAMES)
+_LEADS = set(TITLES.split()) | set(_NAMES)
 _DIGIT = re.compile(r"\d")
+_WORD = re.compile(r"\w+")
 _NAME = r"[^\W\d_]+(?:['’-][^\W\d_]+)*"
 _EMAIL = re.compile(r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}")
 _NUMBER = re.compile(r"(?<![\w.])[+(]?\d[\d ().-]{5,}\d(?![\w])")
-_IP = re.compile(r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)")
+_OCTET, _YEAR = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)", r"(?:1\d|20)\d\d"
+#: Numbers with a form of their own, which no phone or card number reaches into: IP addresses,
+#: dates and times.
+_APART = re.compile(
+    rf"(?<![\w.])(?P<ip>(?:{_OCTET}\.){{3}}{_OCTET})(?!\w|\.\d)"
+    rf"|(?<![\d.+-])(?:{_YEAR}([-/.])(?:0[1-9]|1[0-2])\2(?:0[1-9]|[12]\d|3[01])"
+    rf"|(?:0[1-9]|[12]\d|3[01])([-/.])(?:0[1-9]|[12]\d|3[01])\3{_YEAR})(?![.-]?\d)"
+    r"|(?<![\d:.])\d?\d:[0-5]\d(?::[0-5]\d(?:[.,]\d+)?)?(?![\d:])")
 _CARD = re.compile(r"\d{13,19}(?!\d)|\d{4}(?:[ -]\d{3,6}){2,4}(?!\d)")
 _PHONE = re.compile(r"\+?[\d ().-]+")
-_DATE = re.compile(r"\(?(?:\d{4}-\d\d-\d\d|\d\d[.-]\d\d[.-]\d{4})")
+#: Phone numbers of 7 to 9 digits: with a country or area code, nine digits in a row, or in groups.
+_SHORT = re.compile(
+    r"\+\d[\d ().-]+\d|\(\d{2,5}\) ?\d[\d -]+\d|(?<![\d.])(?:0\d{1,4}[ -]\d[\d -]+\d|\d{9}"
+    rf"|(?!{_YEAR}[ -]{_YEAR}(?!\d))\d{{2,4}}(?:[ -]\d{{2,4}})+|\d{{2,4}}(?:\.\d{{2,4}}){{2,}})(?!\d)")
 _SECRET = re.compile(rf"(?i)\b(?:{'|'.join(SECRET_WORDS.split())})\b[\"']?\s*[:= ]\s*[\"']?([\w/+=.-]{{12,}})")
 _LONG = re.compile(r"(?<![\w/+=-])(?=[A-Za-z_/+=-]*\d)(?=[\d_/+=-]*[A-Za-z])[\w/+=-]{32,}(?![\w/+=-])")
 _PERSON = re.compile(rf"\b(?:(?:{'|'.join(TITLES.split())})\.?\s+(?P<a>{_NAME})(?:\s+(?P<b>{_NAME}))?"
@@ -146,21 +157,26 @@ KINDS: dict[str, Callable[[str, bytes], str]] = {
 def find_entities(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of all personal data, in order and without overlaps.
 
-    Cheap looks at the whole text and its words decide which patterns are worth a search.
+    Cheap looks at the whole text and its words decide which patterns are worth a search. Grouped
+    digits that may be a phone number or a plain number count as a phone number.
     """
     found = []
-    words, low = set(text.replace("(", " ").replace('"', " ").split()), text.lower()
+    low = text.lower()
     if "@" in text:
         found += [(*m.span(), "email") for m in _EMAIL.finditer(text)]
-    for m in _NUMBER.finditer(text) if _DIGIT.search(text) else ():
+    numbers = ""
+    if _DIGIT.search(text):
+        found += [(*m.span("ip"), "ip") for m in _APART.finditer(text) if m["ip"]]
+        numbers = _APART.sub(lambda m: "|" * len(m[0]), text)
+    for m in _NUMBER.finditer(numbers):
         at, number = m.start(), m[0]
         while number:  # several values may stand side by side
             n_digits = sum(map(str.isdigit, number))
-            if ip := _IP.match(number):
-                part, kind = ip, "ip"
-            elif _DATE.match(number) or n_digits < 10:
+            if n_digits < 10:
+                found += [(at + p.start(), at + p.end(), "phone") for p in _SHORT.finditer(number)
+                          if sum(map(str.isdigit, p[0])) >= 7]
                 break
-            elif number[0] in "+(" or n_digits < 13:
+            if number[0] in "+(" or n_digits < 13:
                 stop = re.match(r"(?:\D*\d){10,11}(?!\d)|(?:\D*\d){12,15}", number)
                 part, kind = stop or _PHONE.match(number), "phone"
             else:
@@ -171,10 +187,10 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
             at += part.end() + len(rest) - len(number)
     if any(w in low for w in _SECRET_WORDS):
         found += [(*m.span(1), "token") for m in _SECRET.finditer(text) if _DIGIT.search(m[1])]
-    if any(len(w) >= 32 for w in words):
+    if any(len(w) >= 32 for w in text.split()):
         found += [(*m.span(), "token") for m in _LONG.finditer(text)]
     people = set()
-    if not _LEADS.isdisjoint(words):
+    if not _LEADS.isdisjoint(_WORD.findall(text)):
         for m in _PERSON.finditer(text):
             names = [n for n in m.groups() if n]
             if names[0][0].isupper() and (m["a"] or names[1][0].isupper()):

@@ -26,6 +26,27 @@ def test_kinds_are_found_and_ordinary_text_is_not():
         assert _values(plain) == [], plain
 
 
+def test_numbers_beside_dates_and_times_and_short_phone_numbers_are_found():
+    for text, expected in {
+            "2024-01-05 192.168.1.20": [("ip", "192.168.1.20")],
+            "12:00:03 10.0.0.5": [("ip", "10.0.0.5")],
+            "12:00:03 192.168.10.25": [("ip", "192.168.10.25")],
+            "from 10.0.0.5:8080, 10.0.0.6.": [("ip", "10.0.0.5"), ("ip", "10.0.0.6")],
+            "(2024-01-05) +1 714 555 9345": [("phone", "+1 714 555 9345")],
+            "05.01.2024 12:30 612 345 678": [("phone", "612 345 678")],
+            "call 612345678 or 555-1234": [("phone", "612345678"), ("phone", "555-1234")],
+            "06.12.34.56.78, (030) 12345": [("phone", "06.12.34.56.78"), ("phone", "(030) 12345")],
+    }.items():
+        assert _values(text) == expected, text
+    for plain in ("1990-1995", "2024-01-05T12:00:03Z", "3.1415926", "1 234 567", "20240105"):
+        assert _values(plain) == [], plain
+
+
+def test_names_are_found_after_any_mark():
+    for mark in "“‘[(/—":
+        assert _values(f"{mark}Dr. Smith said") == [("name", "Smith")], mark
+
+
 def test_permutation_is_one_to_one():
     for size in (1, 2, 3, 10, 97, 1000):
         assert sorted(S.permute(i, size, KEY) for i in range(size)) == list(range(size))
