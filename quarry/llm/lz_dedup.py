@@ -37,6 +37,12 @@ def _pack(stretches: list[bytes]) -> bytes:
     return len(sizes).to_bytes(4, "little") + sizes.tobytes() + b"".join(s[HEAD:] for s in stretches)
 
 
+def _windows(stretches: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all windows of the stretches, and how many each has."""
+    return (np.frombuffer(b"".join(s[HEAD:] for s in stretches), np.uint64),
+            np.array([len(s) // 8 - 1 for s in stretches]))
+
+
 def factorise(windows: np.ndarray, stretch: np.ndarray, several: np.ndarray
               ) -> tuple[np.ndarray, np.ndarray]:
     """(first, last): the factors of all stretches, as positions in ``windows``.
@@ -83,7 +89,7 @@ def _resolve(given: list[tuple[bytes, np.ndarray]]) -> list[np.ndarray]:
     return [rows[a:b] - [c, 0, 0] for a, b, c in zip(cuts[:-1], cuts[1:], chunk_first[:-1])]
 
 
-PASSAGES = Method(WINDOW, GRAM, _items, _pack, _resolve)
+PASSAGES = Method(WINDOW, GRAM, _items, _pack, _resolve, _windows)
 
 
 def _finish(ids: pa.Array, data: np.ndarray, offsets: np.ndarray, items: Items,

@@ -115,18 +115,30 @@ def merge_runs(runs: list[tuple[list[bytes], list[int]]]) -> Iterator[tuple[int,
             node >>= 1
 
 
+def _window_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(at, hashes, sizes): where in the joined texts each window starts, its hash, and the
+    length of every text. No window reaches across texts."""
+    sizes = np.array([len(t) for t in texts])
+    keys = tb.SpanHasher(np.frombuffer(b"".join(texts), np.uint8)).rolling(WINDOW)
+    last = np.repeat(np.cumsum(sizes) - WINDOW, sizes)[:len(keys)]
+    at = np.flatnonzero(np.arange(len(keys)) <= last)
+    return at, keys[at], sizes
+
+
+def _windows(suffixes: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all windows of the suffixes, and how many each has."""
+    _, hashes, sizes = _window_hashes([s[HEAD:] for s in suffixes])
+    return hashes, sizes - WINDOW + 1
+
+
 def _repeated_windows(texts: list[bytes]) -> Iterator[tuple[int, int, int]]:
     """(text, first, last): the runs of windows that occur more than once among the texts."""
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    sizes = np.array([len(t) for t in texts])
+    at, hashes, sizes = _window_hashes(texts)
     first = np.cumsum(sizes) - sizes
-    keys = tb.SpanHasher(data).rolling(WINDOW)
-    owner = np.repeat(np.arange(len(texts)), sizes)[:len(keys)]
-    at = np.flatnonzero(np.arange(len(keys)) <= (first + sizes - WINDOW)[owner])
-    hit = np.zeros(len(data) + 2, bool)  # no window starts at a text's end, so runs end there
-    hit[at + 1] = tb.repeats(keys[at])[0]
+    hit = np.zeros(sizes.sum() + 2, bool)  # no window starts at a text's end, so runs end there
+    hit[at + 1] = tb.repeats(hashes)[0]
     starts, ends = np.flatnonzero(hit[1:] & ~hit[:-1]), np.flatnonzero(hit[:-1] & ~hit[1:]) - 1
-    owner = owner[starts]
+    owner = np.repeat(np.arange(len(texts)), sizes)[starts]
     return zip(owner.tolist(), (starts - first[owner]).tolist(), (ends - first[owner]).tolist(),
                strict=True)
 
@@ -183,7 +195,7 @@ def _items(data: np.ndarray, offsets: np.ndarray) -> Items:
     return Items(offsets, tb.SpanHasher(data).rolling(GRAM), lambda a, b: raw[a:b])
 
 
-SUFFIXES = Method(WINDOW, GRAM, _items, front_code, _resolve)
+SUFFIXES = Method(WINDOW, GRAM, _items, front_code, _resolve, _windows)
 
 
 def _finish(ids: pa.Array, data: np.ndarray, offsets: np.ndarray, items: Items,

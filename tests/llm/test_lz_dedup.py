@@ -5,7 +5,9 @@ import random
 import re
 from collections import Counter
 
-from quarry.llm import lz_dedup
+import pytest
+
+from quarry.llm import lz_dedup, repeats
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -45,6 +47,14 @@ def test_result_matches_brute_force(spark):
     assert found == _expected(rows)
 
 
+@pytest.mark.parametrize("common_uses", [1, 12])
+def test_spread_windows_give_the_same_result(spark, common_uses):
+    rows = _rows()
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(5)
+    out = repeats.find_repeats(docs, lz_dedup.PASSAGES, lz_dedup._finish, "id bigint, n_words bigint, n_removed bigint, kept_sha256 string", common_uses=common_uses)
+    assert {r[0]: tuple(r)[1:] for r in out.collect()} == _expected(rows)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert lz_dedup.repeated_passages(docs).count() == 0

@@ -4,6 +4,10 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
+import pytest
+
+from quarry.llm import repeats
 from quarry.llm import suffix_dedup as sd
 
 
@@ -56,6 +60,29 @@ def test_merge_gives_sorted_order_and_shared_prefixes():
         assert n == sd.shared_prefix(a, b)
 
 
+@pytest.mark.parametrize("common_uses", [1, 12])
+def test_spread_windows_give_the_same_result(spark, common_uses):
+    rows = _rows()
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(5)
+    out = repeats.find_repeats(docs, sd.SUFFIXES, sd._finish, "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string", common_uses=common_uses)
+    assert {r[0]: tuple(r)[1:] for r in out.collect()} == _expected(rows)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert sd.repeated_substrings(docs).count() == 0
+
+
+def test_no_range_gets_a_stretch_per_text_of_a_common_passage(monkeypatch):
+    rng = random.Random(5)
+    fresh = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    passage = fresh(400)
+    texts = [(fresh(150) + passage + fresh(150)).encode() for _ in range(300)]
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    offsets = np.arange(0, len(data) + 1, 700)
+    monkeypatch.setattr(repeats, "_slices", lambda folder, chunk: [(None, data, offsets)])
+    found = repeats._report(sd.SUFFIXES, "", 0)
+    grams = np.sort(found["gram"].to_numpy().view(np.uint64)[found["uses"].to_numpy() > 1])
+    sent = repeats._send(sd.SUFFIXES, "", 0, grams, np.ones(len(grams), bool), 50)
+    sizes = [len(p) for r, p in zip(sent["range"].to_pylist(), sent["packed"].to_pylist()) if r >= 0]
+    assert len(sizes) == 50 and max(sizes) < 2 * sum(sizes) / len(sizes)
