@@ -102,12 +102,18 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents whose text is kept, with all their columns."""
+    """One document of every distinct text, with all its columns.
+
+    Rows that repeat both the kept id and its text, as after a file was loaded twice, are reduced
+    to one as well; copies are combined inside each task first.
+    """
     index = build_index(docs, id_col, text_col)
     keep = index.select(F.col("keep_id").alias("_keep"), F.col("key").alias("_key"))
     key = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
     same = F.col(id_col).eqNullSafe(F.col("_keep")) & (key == F.col("_key"))
-    return docs.join(keep, same, "left_semi")
+    digest = F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)
+    return (docs.join(keep, same, "left_semi").withColumn("_text_sha256", digest)
+            .dropDuplicates([id_col, "_text_sha256"]).drop("_text_sha256"))
 
 
 def exact_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,6 +53,13 @@ def test_drop_duplicates_keeps_columns_and_clashing_names(spark):
     assert sorted(tuple(r) for r in out.collect()) == [(2, "a", "k2", 8), (3, None, "k3", 9)]
 
 
+def test_rows_loaded_twice_are_kept_once(spark):
+    rows = [(1, "a"), (2, "a"), (3, "b"), (None, "c"), (4, None)]
+    docs = _documents(spark, rows + rows + [(4, "")])
+    out = [(r["doc_id"], r["text"] or "") for r in exact_dedup.drop_duplicates(docs).collect()]
+    assert sorted(out, key=lambda r: r[1]) == [(4, ""), (2, "a"), (3, "b"), (None, "c")]
+
+
 def test_empty_table(spark):
     docs = _documents(spark, [])
     assert exact_dedup.exact_duplicates(docs).count() == 0
