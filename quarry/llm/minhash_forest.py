@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import textbytes as tb
@@ -245,12 +245,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links")))
 
 
+def id_or_text_hash(id_col: str = "doc_id", text_col: str = "text") -> Column:
+    """A document's id or, where that is NULL, a number from 2**62 up that its text determines."""
+    digest = F.shiftrightunsigned(F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))), 2)
+    return F.coalesce(F.col(id_col).cast("bigint"), digest + F.lit(1 << 62))
+
+
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id",
                        text_col: str = "text") -> DataFrame:
-    """The documents with the smallest id of their group, with all their columns."""
-    found = near_duplicates(docs, id_col, text_col)
-    keep = stored(found.where(F.col(id_col) == F.col("group_id")).select(id_col), "minhash-kept")
-    return docs.join(keep, id_col, "left_semi")
+    """The documents with the smallest id of their group, with all their columns.
+
+    Documents without an id are compared like all others and come after those with one. Rows that
+    repeat both id and text share one answer.
+    """
+    rows = docs.withColumn("_row", id_or_text_hash(id_col, text_col))
+    found = near_duplicates(rows, "_row", text_col)
+    keep = stored(found.where(F.col("_row") == F.col("group_id")).select("_row"), "minhash-kept")
+    return rows.join(keep, "_row", "left_semi").drop("_row")
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,6 +72,15 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {2, 7, 9}
 
 
+def test_documents_without_an_id_are_compared_as_well(spark):
+    text = lambda start: " ".join(f"w{i}" for i in range(start, start + 100))
+    docs = spark.createDataFrame(
+        [(5, text(0)), (None, text(0) + " x"), (None, text(500)), (None, text(900)),
+         (None, text(900) + " x")], "doc_id bigint, text string")
+    kept = [(r["doc_id"], r["text"].split()[0]) for r in forest.keep_one_per_group(docs).collect()]
+    assert sorted(kept, key=lambda r: r[1]) == [(5, "w0"), (None, "w500"), (None, "w900")]
+
+
 def test_prefix_is_shortened_until_the_recall_is_reached():
     length = forest.prefix_length()
     recall = lambda n: 1 - (1 - forest.SIMILARITY**n)**forest.TREES
