@@ -8,12 +8,13 @@ than one block away from its target at every point of the mixture.
 
 Weights are whole parts, so the schedule repeats after one frame of as many slots as there are
 parts, and only distinct frames are worked out. Every document is placed exactly once: when a
-source has no blocks left, later frames are made of the others at their own weights.
+source has no blocks left, also within a frame, the others close up and keep their own weights.
 """
 
 from __future__ import annotations
 
 import heapq
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 
 import pandas as pd
@@ -25,44 +26,59 @@ from quarry.llm.storage import stored
 from quarry.tables import load
 
 BLOCK_DOCS = 16
-FRAME_PARTS = 200
+#: A frame has at least this many parts, and this many for each source.
+FRAME_PARTS, SOURCE_PARTS = 200, 50
 #: Documents are numbered within stretches of about this many of one source.
 STRETCH_DOCS = 10_000
 FRAMES = ("source string, item bigint, first_frame bigint, last_frame bigint, frame_slots bigint, "
           "start bigint, release bigint, deadline bigint, slot bigint")
 
 
-def damped_parts(counts: Mapping[str, int], power: float = 0.5,
-                 parts: int = FRAME_PARTS) -> dict[str, int]:
+def damped_parts(counts: Mapping[str, int], power: float = 0.5) -> dict[str, int]:
     """Whole parts that follow the sources' sizes raised to ``power``: large sources count for
-    less than their size, small ones for more, and none for nothing."""
+    less than their size, small ones for more, and none for nothing.
+
+    The number of parts grows with the number of sources, so that a source with a tenth of the
+    average weight still has several and rounding hardly takes from the large ones.
+    """
     total = sum(n**power for n in counts.values())
+    parts = max(FRAME_PARTS, SOURCE_PARTS * len(counts))
     return {s: max(1, round(parts * n**power / total)) for s, n in counts.items()}
 
 
-def schedule(blocks: Mapping[str, int]) -> Iterator[tuple[str, int, int, int, int]]:
-    """(source, item, release, deadline, slot) of one frame that holds ``blocks`` of each source."""
-    slots = sum(blocks.values())
-    waiting = sorted(((i * slots // n, -(-(i + 1) * slots // n), s, i)
-                      for s, n in blocks.items() for i in range(n)), reverse=True)
+def schedule(parts: Mapping[str, int], blocks: Mapping[str, int] | None = None
+             ) -> Iterator[tuple[str, int, int, int, int]]:
+    """(source, item, release, deadline, slot) of one frame that holds ``parts`` of each source.
+
+    If sources have only ``blocks`` left, the slots they would have taken later stay empty.
+    """
+    slots = sum(parts.values())
+    waiting = sorted(((i * slots // n, -(-(i + 1) * slots // n), s, i) for s, n in parts.items()
+                      for i in range(blocks[s] if blocks else n)), reverse=True)
     ready: list[tuple[int, str, int, int]] = []
-    for slot in range(slots):
+    slot = 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[-1][0])
         while waiting and waiting[-1][0] <= slot:
             release, deadline, source, item = waiting.pop()
             heapq.heappush(ready, (deadline, source, item, release))
         deadline, source, item, release = heapq.heappop(ready)
         yield source, item, release, deadline, slot
+        slot += 1
 
 
 def frame_runs(blocks: Mapping[str, int], parts: Mapping[str, int]) -> list[dict]:
-    """Runs of equal frames: which frames they span, their first slot, and their blocks."""
+    """Runs of equal frames: which frames they span, their first slot, and the parts and blocks of
+    each source that is left."""
     turns = {0} | {k for s, n in blocks.items() for k in (n // parts[s], -(-n // parts[s]))}
     runs, start = [], 0
     for first, after in zip(sorted(turns), sorted(turns)[1:]):
         own = {s: min(parts[s], n - first * parts[s]) for s, n in blocks.items()
                if n > first * parts[s]}
         runs.append({"first_frame": first, "last_frame": after - 1, "start": start,
-                     "sources": list(own), "blocks": list(own.values())})
+                     "sources": list(own), "parts": [parts[s] for s in own],
+                     "blocks": list(own.values())})
         start += (after - first) * sum(own.values())
     return runs
 
@@ -71,10 +87,13 @@ def _work_out(runs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     names = [c.split()[0] for c in FRAMES.split(", ")]
     for part in runs:
         for run in part.itertuples(index=False):
-            own = dict(zip(run.sources, map(int, run.blocks), strict=True))
-            yield pd.DataFrame([(s, i, run.first_frame, run.last_frame, sum(own.values()),
-                                 run.start, release, deadline, slot)
-                                for s, i, release, deadline, slot in schedule(own)], columns=names)
+            parts = dict(zip(run.sources, map(int, run.parts), strict=True))
+            placed = list(schedule(parts, dict(zip(run.sources, map(int, run.blocks), strict=True))))
+            used = [p[-1] for p in placed]  # empty slots are closed up
+            yield pd.DataFrame([(s, i, run.first_frame, run.last_frame, len(used), run.start,
+                                 bisect_left(used, release), bisect_left(used, deadline), slot)
+                                for slot, (s, i, release, deadline, _) in enumerate(placed)],
+                               columns=names)
 
 
 def mixture(docs: DataFrame, weights: Mapping[str, int] | None = None, id_col: str = "doc_id",
@@ -102,12 +121,13 @@ def mixture(docs: DataFrame, weights: Mapping[str, int] | None = None, id_col: s
     blocks = {s: -(-n // block_docs) for s, n in counts.items()}
     if weights:
         parts = {s: int(weights.get(s, 1)) for s in counts}
-    else:  # a frame is a small part of the mixture, or its weights would never show
-        parts = damped_parts(counts, parts=min(FRAME_PARTS, sum(blocks.values()) // 4))
+    else:
+        parts = damped_parts(counts)
 
     runs = spark.createDataFrame(
         frame_runs(blocks, parts), "first_frame bigint, last_frame bigint, start bigint, "
-                                   "sources array<string>, blocks array<bigint>")
+                                   "sources array<string>, parts array<bigint>, "
+                                   "blocks array<bigint>")
     frames = stored(runs.repartition(max(1, min(len(counts), 64))).mapInPandas(_work_out, FRAMES),
                     "mixture-frames")
     shares = spark.createDataFrame(

@@ -42,6 +42,19 @@ def test_every_document_has_one_place_and_weights_hold(spark):
     assert all(r["release"] <= r["slot"] < r["deadline"] for r in rows)
 
 
+def test_default_weights_hold_for_many_sources_and_small_inputs(spark):
+    parts = mixing.damped_parts({"big": 50_000} | {f"s{i}": 100 for i in range(1000)})
+    assert abs(parts["big"] / sum(parts.values()) - 500**0.5 / (1000 + 500**0.5)) < 0.001
+    sizes = {"a": 640, "b": 80, "c": 10}
+    rows = mixing.mixture(_documents(spark, sizes)).collect()
+    total = sum(n**0.5 for n in sizes.values())
+    shares = {r["source"]: r["target_share"] for r in rows}
+    assert all(abs(shares[s] - n**0.5 / total) < 0.005 for s, n in sizes.items())
+    slots = dict(sorted((r["slot"], r["source"]) for r in rows))
+    assert list(slots) == list(range(46))
+    assert abs(sum(slots[k] == "b" for k in range(12)) - 12 * shares["b"]) < 1
+
+
 def test_order_keeps_all_rows_and_columns(spark):
     docs = _documents(spark, {"big": 200, "small": 20})
     mixed = mixing.in_mixed_order(docs)
