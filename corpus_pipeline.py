@@ -1,7 +1,8 @@
 """From raw documents to training tokens: filter, de-duplicate, mix and encode.
 
-Each stage takes what the one before it kept and returns documents with the same columns; the last
-one returns token ids.
+Each stage takes what the one before it kept and returns documents with the same columns. Mixing adds
+each document's slot and place, and the last stage returns them with the token ids: sorted by slot and
+place, the result is in the order of the mixture.
 """
 
 from __future__ import annotations
@@ -29,14 +30,15 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the documents in an order that interleaves their sources at the target weights."""
-    return mixing.in_mixed_order(docs)
+    """Give the documents places that interleave their sources at the target weights."""
+    rows = docs.withColumn("_row", minhash_forest.id_or_text_hash())
+    return mixing.with_places(rows, id_col="_row").drop("_row")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn every text into token ids, in the order of the mixture."""
+    """Turn every text into token ids and keep its place in the mixture."""
     model = sentencepiece_bpe.read_model()
-    return sentencepiece_bpe.encode(docs, model, keep=("doc_id", "source"))
+    return sentencepiece_bpe.encode(docs, model, keep=("doc_id", "source", "slot", "place"))
 
 
 STAGES = [("quality rules", quality_rules), ("exact duplicates", exact_duplicates),

@@ -151,14 +151,28 @@ def mixture(docs: DataFrame, weights: Mapping[str, int] | None = None, id_col: s
         (F.col("nth") % block_docs).cast("int").alias("place"))
 
 
-def in_mixed_order(docs: DataFrame, weights: Mapping[str, int] | None = None,
-                   id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
-    """All documents with all their columns, sorted into the order of the mixture. Writing the
-    result keeps that order from file to file."""
+def _ordered(docs: DataFrame, weights: Mapping[str, int] | None, id_col: str,
+             source_col: str) -> DataFrame:
     places = mixture(docs, weights, id_col, source_col).groupBy(F.col(id_col).alias("_id")).agg(
         F.min(F.struct("slot", "place")).alias("_at"))
-    return (docs.join(places, F.col(id_col).eqNullSafe(F.col("_id")))
-            .orderBy("_at", id_col).select(*(docs[c] for c in docs.columns)))
+    return docs.join(places, F.col(id_col).eqNullSafe(F.col("_id"))).orderBy("_at", id_col)
+
+
+def in_mixed_order(docs: DataFrame, weights: Mapping[str, int] | None = None,
+                   id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
+    """All documents with all their columns, sorted into the order of the mixture.
+
+    Spark may read written files in another order; ``with_places`` keeps what restores this one.
+    """
+    return _ordered(docs, weights, id_col, source_col).select(*(docs[c] for c in docs.columns))
+
+
+def with_places(docs: DataFrame, weights: Mapping[str, int] | None = None,
+                id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
+    """The same with the columns ``slot`` and ``place``: sorted by them, documents are in the order
+    of the mixture again, however they were stored and read."""
+    return _ordered(docs, weights, id_col, source_col).select(
+        *(docs[c] for c in docs.columns), "_at.slot", "_at.place")
 
 
 def mixture_job(spark: SparkSession, data_dir: str) -> DataFrame:

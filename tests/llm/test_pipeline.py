@@ -14,3 +14,15 @@ def test_stages_take_effect_and_clean_documents_stay(spark, scratch_dir):
     out = {r["doc_id"]: r for r in corpus_pipeline.run(spark, scratch_dir).collect()}
     assert sorted(out) == [*(i for i in range(30) if i != 4), 100]
     assert all(r["restored"] and len(r["token_ids"]) > 120 for r in out.values())
+
+
+def test_the_mixture_can_be_restored_from_the_result(spark, scratch_dir):
+    text = lambda seed: " ".join(f"w{seed * 1000 + i * i % 997}" for i in range(120))
+    rows = [(i if i % 10 else None, text(i), "en", "big" if i % 4 else "small", 0) for i in range(80)]
+    spark.createDataFrame(rows + rows[:5], "doc_id bigint, text string, lang string, source string, "
+                                           "n_chars bigint").write.parquet(f"{scratch_dir}/documents.parquet")
+    out = corpus_pipeline.run(spark, scratch_dir).orderBy("slot", "place").collect()
+    assert len(out) == len({(r["slot"], r["place"]) for r in out}) == 80
+    assert sum(r["doc_id"] is None for r in out) == 8
+    slots = dict(sorted((r["slot"], r["source"]) for r in out))
+    assert list(slots) == list(range(6)) and "small" in [slots[k] for k in range(3)]
