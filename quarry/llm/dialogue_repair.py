@@ -148,110 +148,132 @@ def _find_edits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield flushed()
 
 
-def marked(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn",
-           role_col: str = "role", text_col: str = "text") -> DataFrame:
-    """Distinct rows with their first fault: (id, conv, turn, role, text, copies, fault, code).
-
-    ``fault`` is ``blank`` (nothing but white space), ``duplicate`` (role and text seen earlier in
-    the conversation), ``truncated`` (the last character is not one of ``.!?``) or NULL. Of ``copies``
-    equal rows only the first can have another fault than duplicate. NULL roles and texts count as
-    empty. The table is stored.
-    """
-    rows = turns.select(F.col(conv_col).alias("conv"), F.col(turn_col).alias("turn"),
+def _rows(turns: DataFrame, conv_col: str, turn_col: str, role_col: str, text_col: str) -> DataFrame:
+    """(conv, turn, role, key, text), with NULL roles and texts as empty ones; ``key`` is the text's
+    hash, which stands for it wherever rows are compared or put in order."""
+    text = F.coalesce(text_col, F.lit(""))
+    return turns.select(F.col(conv_col).alias("conv"), F.col(turn_col).cast("bigint").alias("turn"),
                         F.coalesce(role_col, F.lit("")).alias("role"),
-                        F.coalesce(text_col, F.lit("")).alias("text"))
+                        F.sha2(text, 256).alias("key"), text.alias("text"))
+
+
+def _faults(rows: DataFrame) -> DataFrame:
+    """Distinct rows without their texts, with the first fault of their first copy: ``blank`` (nothing
+    but white space), ``duplicate`` (role and text seen earlier in the conversation), ``truncated``
+    (the last character is not one of ``.!?``) or NULL. The table is stored."""
+    end = F.right(F.rtrim("text", F.lit(WHITE_SPACE)), F.lit(1))
+    ending = F.when(end == "", "blank").when(~end.isin(".", "!", "?"), "truncated")
     # Numbering is repeatable only once it is stored.
-    groups = stored(rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
+    groups = stored(rows.select("conv", "turn", "role", "key", ending.alias("ending")).distinct()
                     .withColumn("id", F.monotonically_increasing_id()), "dialogue-rows")
-    first = groups.groupBy("conv", "role", "text").agg(
-        F.min(F.struct("turn", "id")).alias("first")).select(F.col("first.id").alias("id"), F.lit(True).alias("new"))
-    end = F.right(F.rtrim("text", F.lit(WHITE_SPACE)), F.lit(1))
-    fault = (F.when(end == "", "blank").when(F.col("new").isNull(), "duplicate")
-             .when(~end.isin(".", "!", "?"), "truncated"))
+    first = groups.groupBy("conv", "role", "key").agg(F.min(F.struct("turn", "id")).alias("first"))
+    first = first.select(F.col("first.id").alias("id"), F.lit(True).alias("new"))
+    fault = F.when((F.col("ending") == "blank") | F.col("new"), F.col("ending")).otherwise("duplicate")
+    return groups.join(first, "id", "left").withColumn("fault", fault).drop("ending", "new")
+
+
+def _edited(turns: DataFrame, *columns: str) -> DataFrame:
+    """All rows in order, each distinct one after a row without text that holds its fault and edits:
+    the roles inserted before it, what happens to its first copy, and roles inserted at the end of
+    the conversation. Further copies are deleted, as are rows without edits."""
+    rows = _rows(turns, *columns)
+    faults = _faults(rows)
     initial = F.left("role", F.lit(1))
     code = F.when(initial.isin("s", "u", "a"), initial).otherwise("x")
-    return (groups.join(first, "id", "left").withColumn("fault", fault)
-            .withColumn("code", F.when(
-                F.col("fault") == "truncated", F.translate(code, "suax", "SUAX")).otherwise(code))
-            .drop("new"))
-
-
-def edit_rows(rows: DataFrame) -> DataFrame:
-    """The rows of ``marked`` with their edits: the initials of roles inserted ``before`` the row,
-    the ``edit`` of its first copy (K, R or D), its ``new_role`` if that changes, and roles inserted
-    ``after`` it at the conversation's end. All further copies are deleted."""
-    may_stay = (F.col("fault") == "truncated") | F.col("fault").isNull()
-    order = ("conv", "turn", "role", "text")
-    # Texts only break ties; a row's hash does so in the same way for both streams.
-    found = (rows.where(may_stay).select("conv", "id", "code", "turn", "role", F.sha2("text", 256).alias("text"))
-             .repartition("conv").sortWithinPartitions(*order).select("conv", "id", "code")
-             .mapInArrow(_find_edits, EDITS))
-    return rows.join(found, "id", "left").withColumn("edit", F.coalesce("edit", F.lit("D")))
+    code = F.when(F.col("fault") == "truncated", F.translate(code, "suax", "SUAX")).otherwise(code)
+    edits = (faults.where("fault IS NULL OR fault = 'truncated'").withColumn("code", code)
+             .repartition("conv").sortWithinPartitions("conv", "turn", "role", "key")
+             .select("conv", "id", "code").mapInArrow(_find_edits, EDITS))
+    return (rows.unionByName(faults.join(edits, "id", "left").drop("id"), allowMissingColumns=True)
+            .repartition("conv")
+            .sortWithinPartitions("conv", "turn", "role", "key", F.col("text").isNotNull())
+            .select("conv", "turn", "role", "text", "fault", "before", "edit", "new_role", "after"))
+
+
+def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """(turn, role before, fault, edit, role, text) for every edit in order, after a step of None and
+    the conversation at each beginning."""
+    full, here, after, turn = {"u": "user", "a": "assistant"}, {}, "", None
+    for fresh, rows in _runs(batches):
+        if fresh:
+            yield from ((turn, None, None, "I", full[r], "") for r in after)
+            yield None, rows.column(0)
+            after = ""
+        for r in rows.to_pylist():
+            if r["text"] is None:
+                here = r
+                continue
+            turn, role = r["turn"], r["role"]
+            yield from ((turn, None, None, "I", full[b], "") for b in here["before"] or "")
+            yield turn, role, here["fault"], here["edit"] or "D", here["new_role"] or role, r["text"]
+            after = here["after"] or after
+            again = "blank" if here["fault"] == "blank" else "duplicate"
+            here = {"before": None, "fault": again, "edit": None, "new_role": None, "after": None}
+    yield from ((turn, None, None, "I", full[r], "") for r in after)
+
+
+def _repaired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def flushed() -> pa.RecordBatch:
+        conv, *rest = zip(*out)
+        batch = pa.RecordBatch.from_arrays([pa.array(conv, kind), *map(pa.array, rest[:1]), pa.array(
+            rest[1], pa.int64()), *(pa.array(v, pa.string()) for v in rest[2:])], names=names)
+        out.clear()
+        return batch
+
+    names, out, size = ["conv", "place", "turn", "role", "text"], [], 0
+    for step in _steps(batches):
+        if step[0] is None and len(step) == 2:
+            conv, kind, place = step[1][0].as_py(), step[1].type, 0
+        elif step[3] != "D":
+            out.append((conv, place, step[0], *step[4:]))
+            place, size = place + 1, size + len(step[5])
+            if len(out) >= 10_000 or size > 1 << 24:
+                yield flushed()
+                size = 0
+    if out:
+        yield flushed()
 
 
 def _report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per conversation from its rows with edits, in order; texts are only hashed."""
-    names = ["conv", *(c.split()[0] for c in REPORT.split(", "))]
-
-    def add(edit: str, role: str, text: str) -> None:
-        digest.update(f"{joint[0]}{role}:{text}".encode())
-        joint[0] = "\n"
-        audit.append(edit)
+    """One row per conversation; texts are only hashed."""
+    def close() -> None:
+        gaps = high - low + 1 - numbers if numbers else 0
+        out.append((conv, *(count[f] for f in faults), illegal, gaps, cost, "".join(audit),
+                    digest.hexdigest()))
 
     def flushed() -> pa.RecordBatch:
-        columns = [pa.array([r[0] for r in out], kind), *(pa.array(v) for v in list(zip(*out))[1:])]
+        ids, *rest = zip(*out)
         out.clear()
-        return pa.RecordBatch.from_arrays(columns, names=names)
-
-    def close() -> None:
-        for initial in after:
-            add("I", "user" if initial == "u" else "assistant", "")
-            count["cost"] += INSERT
-        turns = 0 if low is None else high - low + 1 - count["turns"]
-        out.append((conv, count["blank"], count["duplicate"], count["truncated"], count["illegal"],
-                    turns, count["cost"], "".join(audit), digest.hexdigest()))
+        return pa.RecordBatch.from_arrays([pa.array(ids, kind), *map(pa.array, rest)], names=names)
 
-    out: list[tuple] = []
-    kind = None
-    for fresh, rows in _runs(batches):
-        if fresh:
+    names = ["conv", *(c.split()[0] for c in REPORT.split(", "))]
+    faults, out, kind = ("blank", "duplicate", "truncated"), [], None
+    price = {"K": 0, "R": REROLE, "I": INSERT, "D": DELETE}
+    for step in _steps(batches):
+        if step[0] is None and len(step) == 2:
             if kind is not None:
                 close()
             if len(out) >= 10_000:
                 yield flushed()
-            kind, conv = rows.column(0).type, rows.column(0)[0].as_py()
-            digest, audit, joint, after = hashlib.sha256(), [], [""], ""
-            count = dict.fromkeys(("blank", "duplicate", "truncated", "illegal", "cost", "turns"), 0)
-            low = high = None
-            previous = None
-        for r in rows.to_pylist():
-            turn, role, copies, initial = r["turn"], r["role"], r["copies"], r["role"][:1]
-            if turn is not None:
-                count["turns"] += turn != high
-                low, high = turn if low is None else low, turn
-            if previous is not None:
-                count["illegal"] += previous + initial not in ("su", "ua", "au")
-            count["illegal"] += copies - 1
-            previous = initial
-            fault = r["fault"]
-            if fault == "blank":
-                count["blank"] += copies
-            else:
-                count["duplicate"] += copies - 1
-                if fault:
-                    count[fault] += 1
-            for made in r["before"] or "":
-                add("I", "user" if made == "u" else "assistant", "")
-                count["cost"] += INSERT
-            if r["edit"] == "D":
-                audit.append("D")
-                count["cost"] += DELETE
-            else:
-                add(r["edit"], r["new_role"] or role, r["text"])
-                count["cost"] += REROLE * (r["edit"] == "R") + TRUNCATED * (fault == "truncated")
-            audit.append("D" * (copies - 1))
-            count["cost"] += DELETE * (copies - 1)
-            after = r["after"] or after
+            conv, kind = step[1][0].as_py(), step[1].type
+            digest, audit, joint, count = hashlib.sha256(), [], "", dict.fromkeys(faults, 0)
+            illegal = cost = numbers = low = high = 0
+            before = None
+            continue
+        turn, was, fault, edit, role, text = step
+        audit.append(edit)
+        cost += price[edit] + TRUNCATED * (fault == "truncated" and edit != "D")
+        if edit != "D":
+            digest.update(f"{joint}{role}:{text}".encode())
+            joint = "\n"
+        if was is None:
+            continue
+        if fault:
+            count[fault] += 1
+        illegal += before is not None and before + was[:1] not in ("su", "ua", "au")
+        before = was[:1]
+        if turn is not None and (not numbers or turn != high):
+            low, high, numbers = turn if not numbers else low, turn, numbers + 1
     if kind is not None:
         close()
         yield flushed()
@@ -259,22 +281,16 @@ def _report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def repair(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn",
            role_col: str = "role", text_col: str = "text") -> DataFrame:
-    """The repaired conversations: (conversation, turn, place, role, text).
+    """The repaired conversations: (conversation, place, turn, role, text).
 
-    ``place`` orders turns within one ``turn`` number of the input, and inserted turns, which have
-    no text, take the number of the row that they stand next to. Conversations of which nothing is
-    left have no rows.
+    ``place`` numbers the turns of a conversation from 0. Inserted turns have no text and take the
+    ``turn`` number of the row that they stand next to. Conversations of which nothing is left have no
+    rows.
     """
-    rows = edit_rows(marked(turns, conv_col, turn_col, role_col, text_col))
-    made = lambda c: F.transform(F.filter(F.split(F.coalesce(c, F.lit("")), ""), lambda x: x != ""), lambda x: F.struct(
-        F.when(x == "u", "user").otherwise("assistant").alias("role"), F.lit("").alias("text")))
-    own = F.array(F.struct(F.coalesce("new_role", "role").alias("role"), F.col("text").alias("text")))
-    parts = F.concat(made("before"), F.when(F.col("edit") == "D", F.slice(own, 1, 0)).otherwise(own),
-                     made("after"))
-    tie = F.struct(F.col("role").alias("was"), F.sha2("text", 256).alias("key"))
-    return (rows.select("conv", "turn", tie.alias("tie"), F.posexplode(parts).alias("at", "part"))
-            .select(F.col("conv").alias(conv_col), F.col("turn").alias(turn_col),
-                    F.struct("tie", "at").alias("place"), "part.role", "part.text"))
+    rows = _edited(turns, conv_col, turn_col, role_col, text_col)
+    kind = rows.schema["conv"].dataType.simpleString()
+    found = rows.mapInArrow(_repaired, f"conv {kind}, place bigint, turn bigint, role string, text string")
+    return found.toDF(conv_col, "place", turn_col, role_col, text_col)
 
 
 def repair_report(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn",
@@ -285,10 +301,6 @@ def repair_report(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "
     other, and ``audit`` has the initial of every edit in order. ``repaired_sha256`` is the SHA-256 of
     the repaired ``role:text`` lines. A NULL conversation id is a conversation of its own.
     """
-    rows = edit_rows(marked(turns, conv_col, turn_col, role_col, text_col))
+    rows = _edited(turns, conv_col, turn_col, role_col, text_col)
     kind = rows.schema["conv"].dataType.simpleString()
-    rows = rows.withColumn("key", F.sha2("text", 256))
-    return (rows.repartition("conv").sortWithinPartitions("conv", "turn", "role", "key")
-            .select("conv", "turn", "role", "text", "copies", "fault", "before", "edit", "new_role",
-                    "after")
-            .mapInArrow(_report, f"conv {kind}, {REPORT}").withColumnRenamed("conv", conv_col))
+    return rows.mapInArrow(_report, f"conv {kind}, {REPORT}").withColumnRenamed("conv", conv_col)

@@ -97,7 +97,7 @@ def test_reports_and_repaired_turns(spark):
     turns = spark.createDataFrame(data, SCHEMA).repartition(5)
     got = {r["conv_id"]: r for r in dr.repair_report(turns).collect()}
     repaired = {}
-    for r in dr.repair(turns).orderBy("conv_id", "turn", "place").collect():
+    for r in dr.repair(turns).orderBy("conv_id", "place").collect():
         repaired.setdefault(r["conv_id"], []).append(f"{r['role']}:{r['text']}")
     key = lambda r: (r[0] is not None, r[0] or 0, r[1], hashlib.sha256(r[2].encode()).hexdigest())
     for conv, rows in convs.items():
@@ -109,7 +109,7 @@ def test_reports_and_repaired_turns(spark):
         assert r["gaps"] == (max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0)
         pairs = [a[1][:1] + b[1][:1] for a, b in zip(rows, rows[1:])]
         assert r["illegal"] == sum(p not in ("su", "ua", "au") for p in pairs)
-        assert sorted(repaired.get(conv, [])) == sorted(lines)
+        assert repaired.get(conv, []) == lines
 
 
 def test_nulls_empty_tables_and_long_texts(spark):
