@@ -29,6 +29,8 @@ MAX_WORDS, MIN_COUNT, TOP, COVERED_PERCENT = 5, 100, 2000, 100
 #: The filter of frequent words and pairs has this many bits, 16 MB, however large the corpus is.
 FILTER_BITS = 1 << 27
 SLICE_BYTES = 4 << 20
+#: A task hands on its counts when it has this many phrases, and at its end.
+TALLY_PHRASES = 500_000
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -73,6 +75,38 @@ class _Words:
                                                 pa.py_buffer(out[keep])).cast(pa.string())
 
 
+class _Tally:
+    """Phrases of many slices with their counts, found by hash."""
+
+    def __init__(self):
+        self.keys, self.n, self.place = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+        self.names: list[tuple[pa.Array, pa.Array]] = []
+
+    def add(self, words: _Words, langs: pa.Array, at: np.ndarray, size: int) -> None:
+        """Count the phrases of ``size`` words that begin at the words ``at``."""
+        keys, first, n = np.unique(words.windows(size)[0][at], return_index=True, return_counts=True)
+        where = np.searchsorted(self.keys, keys)
+        known = where < len(self.keys)
+        known[known] = self.keys[where[known]] == keys[known]
+        self.n[where[known]] += n[known]
+        first = at[first[~known]]
+        if len(first):
+            self.names.append((langs.take(pa.array(words.text[first])).cast(pa.string()),
+                               words.phrases(first, size)))
+            where = where[~known]
+            self.place = np.insert(self.place, where, np.arange(len(first)) + len(self.place))
+            self.keys = np.insert(self.keys, where, keys[~known])
+            self.n = np.insert(self.n, where, n[~known])
+
+    def rows(self) -> Iterator[pa.RecordBatch]:
+        counts, begin = np.empty_like(self.n), 0
+        counts[self.place] = self.n
+        for langs, phrases in self.names:
+            yield pa.RecordBatch.from_arrays([langs, phrases, pa.array(counts[begin:begin + len(langs)])],
+                                             names=["lang", "phrase", "n"])
+            begin += len(langs)
+
+
 def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Words, pa.Array]]:
     """The words of slices of rows (lang, text), and the languages."""
     for batch in batches:
@@ -120,6 +154,7 @@ def count_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "text
         return (frequent.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tally = _Tally()
         for words, langs in _sliced(batches):
             totals = np.bincount(words.text, minlength=len(langs))
             yield pa.RecordBatch.from_arrays(
@@ -134,10 +169,11 @@ def count_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "text
                 at = np.flatnonzero(good)
                 if not len(at):
                     break
-                _, first, n = np.unique(words.windows(size)[0][at], return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [langs.take(pa.array(words.text[at[first]])).cast(pa.string()),
-                     words.phrases(at[first], size), pa.array(n)], names=["lang", "phrase", "n"])
+                tally.add(words, langs, at, size)
+            if len(tally.keys) >= TALLY_PHRASES:
+                yield from tally.rows()
+                tally = _Tally()
+        yield from tally.rows()
 
     return (texts.mapInArrow(run, "lang string, phrase string, n bigint").groupBy("lang", "phrase")
             .agg(F.sum("n").alias("n")).where((F.col("n") >= min_count) | (F.col("phrase") == "")))

@@ -49,7 +49,9 @@ def _docs(seed=1):
 
 @pytest.mark.parametrize(("max_words", "min_count", "percent", "top"),
                          [(5, 5, 100, 2000), (5, 3, 60, 20), (2, 2, 100, 10), (3, 1, 100, 5000)])
-def test_equals_plain_counts(spark, max_words, min_count, percent, top):
+def test_equals_plain_counts(spark, monkeypatch, max_words, min_count, percent, top):
+    monkeypatch.setattr(co, "SLICE_BYTES", 700)  # many slices, also with counts handed on early
+    monkeypatch.setattr(co, "TALLY_PHRASES", 40 * min_count)
     docs = _docs()
     rows = spark.createDataFrame([(i, t, g, 1.0, "x") for i, (t, g) in enumerate(docs)], SCHEMA)
     got = co.collocations(rows.repartition(3), max_words=max_words, min_count=min_count,
