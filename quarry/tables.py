@@ -18,6 +18,8 @@ PURCHASES = "purchases"
 BOOK_LINES = "book_lines"
 GRAPH_LINES = "graph_lines"
 HERO_NAMES = "hero_names"
+EVENTS = "events"
+EMBEDDINGS = "embeddings"
 
 
 def table_path(data_dir: str, name: str) -> str:
