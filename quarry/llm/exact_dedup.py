@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from quarry.llm.storage import stored
+from quarry.llm.storage import free_name, stored
 from quarry.tables import load
 
 BUCKET_ENTRIES = 50_000
@@ -108,12 +108,13 @@ def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     to one as well; copies are combined inside each task first.
     """
     index = build_index(docs, id_col, text_col)
-    keep = index.select(F.col("keep_id").alias("_keep"), F.col("key").alias("_key"))
+    keep_id, keep_key, hashed = (free_name(docs, n) for n in ("_keep", "_key", "_text_sha256"))
+    keep = index.select(F.col("keep_id").alias(keep_id), F.col("key").alias(keep_key))
     key = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
-    same = F.col(id_col).eqNullSafe(F.col("_keep")) & (key == F.col("_key"))
+    same = F.col(id_col).eqNullSafe(F.col(keep_id)) & (key == F.col(keep_key))
     digest = F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)
-    return (docs.join(keep, same, "left_semi").withColumn("_text_sha256", digest)
-            .dropDuplicates([id_col, "_text_sha256"]).drop("_text_sha256"))
+    return (docs.join(keep, same, "left_semi").withColumn(hashed, digest)
+            .dropDuplicates([id_col, hashed]).drop(hashed))
 
 
 def exact_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:

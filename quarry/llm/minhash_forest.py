@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import textbytes as tb
-from quarry.llm.storage import new_folder, stored
+from quarry.llm.storage import free_name, new_folder, stored
 from quarry.operators.graph import connected_components
 from quarry.tables import load
 
@@ -258,10 +258,11 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id",
     Documents without an id are compared like all others and come after those with one. Rows that
     repeat both id and text share one answer.
     """
-    rows = docs.withColumn("_row", id_or_text_hash(id_col, text_col))
-    found = near_duplicates(rows, "_row", text_col)
-    keep = stored(found.where(F.col("_row") == F.col("group_id")).select("_row"), "minhash-kept")
-    return rows.join(keep, "_row", "left_semi").drop("_row")
+    row = free_name(docs, "_row")
+    rows = docs.withColumn(row, id_or_text_hash(id_col, text_col))
+    found = near_duplicates(rows, row, text_col)
+    keep = stored(found.where(F.col(row) == F.col("group_id")).select(row), "minhash-kept")
+    return rows.join(keep, row, "left_semi").select(*(F.col(c) for c in docs.columns))
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:

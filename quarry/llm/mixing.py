@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from quarry.llm.storage import stored
+from quarry.llm.storage import free_name, stored
 from quarry.tables import load
 
 BLOCK_DOCS = 16
@@ -151,11 +151,14 @@ def mixture(docs: DataFrame, weights: Mapping[str, int] | None = None, id_col: s
         (F.col("nth") % block_docs).cast("int").alias("place"))
 
 
-def _ordered(docs: DataFrame, weights: Mapping[str, int] | None, id_col: str,
-             source_col: str) -> DataFrame:
-    places = mixture(docs, weights, id_col, source_col).groupBy(F.col(id_col).alias("_id")).agg(
-        F.min(F.struct("slot", "place")).alias("_at"))
-    return docs.join(places, F.col(id_col).eqNullSafe(F.col("_id"))).orderBy("_at", id_col)
+def _placed(docs: DataFrame, weights: Mapping[str, int] | None, id_col: str,
+            source_col: str) -> tuple[DataFrame, str]:
+    """The documents with a struct of slot and place, and its name. Rows that share an id share the
+    first of their places."""
+    key, at = free_name(docs, "_id"), free_name(docs, "_at")
+    places = mixture(docs, weights, id_col, source_col).groupBy(F.col(id_col).alias(key)).agg(
+        F.min(F.struct("slot", "place")).alias(at))
+    return docs.join(places, F.col(id_col).eqNullSafe(F.col(key))), at
 
 
 def in_mixed_order(docs: DataFrame, weights: Mapping[str, int] | None = None,
@@ -164,15 +167,17 @@ def in_mixed_order(docs: DataFrame, weights: Mapping[str, int] | None = None,
 
     Spark may read written files in another order; ``with_places`` keeps what restores this one.
     """
-    return _ordered(docs, weights, id_col, source_col).select(*(docs[c] for c in docs.columns))
+    placed, at = _placed(docs, weights, id_col, source_col)
+    return placed.orderBy(at, id_col).select(*docs.columns)
 
 
 def with_places(docs: DataFrame, weights: Mapping[str, int] | None = None,
                 id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
-    """The same with the columns ``slot`` and ``place``: sorted by them, documents are in the order
-    of the mixture again, however they were stored and read."""
-    return _ordered(docs, weights, id_col, source_col).select(
-        *(docs[c] for c in docs.columns), "_at.slot", "_at.place")
+    """All documents with their ``slot`` and ``place`` in the mixture: sorted by these two, however they
+    are stored and read, they are in its order. Earlier columns of these names are replaced."""
+    placed, at = _placed(docs, weights, id_col, source_col)
+    return placed.select(*(c for c in docs.columns if c.lower() not in ("slot", "place")),
+                         F.col(at)["slot"].alias("slot"), F.col(at)["place"].alias("place"))
 
 
 def mixture_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,8 +29,9 @@ MODEL_FILE = "piece_bpe_32k.model"
 MARK = "▁"
 #: Texts are encoded in slices of about this many bytes, whose distinct words share one trie.
 SLICE_BYTES = 4 << 20
-#: Forward states are kept for later words; beyond this many they are dropped and built anew.
-MAX_STATES = 200_000
+#: Forward states, and answers on which pieces may meet, are kept for later words; beyond so many they
+#: are dropped and built anew. Together they take about 200 MB.
+MAX_STATES, MAX_ANSWERS = 200_000, 400_000
 #: Stands for a character outside the vocabulary, and for the start of a word.
 OUTSIDE = -1
 
@@ -72,7 +73,7 @@ class Vocabulary:
                     node = self.kids[node][ch]
                 self.ends[node] = i
                 self.score[piece] = sp.get_score(i)
-        self._fits: dict[tuple[int, int], bool] = {}
+        self._fits: dict[int, bool] = {}
         self._states: dict[tuple, _State] = {}
         self._start = _State(OUTSIDE, ())
         #: Whether encoding puts a mark before the first word, which decoding takes off again.
@@ -101,10 +102,13 @@ class Vocabulary:
 
     def follows(self, left: int, right: int) -> bool:
         """Whether both pieces survive next to each other."""
-        found = self._fits.get((left, right))
+        pair = left * len(self.pieces) + right
+        found = self._fits.get(pair)
         if found is None:
+            if len(self._fits) >= MAX_ANSWERS:
+                self._fits.clear()
             a, b = self.pieces[left], self.pieces[right]
-            found = self._fits[left, right] = self.merge(a + b) == [a, b]
+            found = self._fits[pair] = self.merge(a + b) == [a, b]
         return found
 
     def _step(self, state: _State, ch: str) -> tuple[_State, int, int]:

@@ -26,3 +26,18 @@ def test_the_mixture_can_be_restored_from_the_result(spark, scratch_dir):
     assert sum(r["doc_id"] is None for r in out) == 8
     slots = dict(sorted((r["slot"], r["source"]) for r in out))
     assert list(slots) == list(range(6)) and "small" in [slots[k] for k in range(3)]
+
+
+def test_clashing_columns_and_an_empty_table(spark, scratch_dir):
+    names = ["doc_id", "text", "lang", "source", "n_chars", "slot", "place", "_row", "_id", "_text_sha256"]
+    text = lambda seed: " ".join(f"w{seed * 1000 + i * i % 997}" for i in range(120))
+    docs = spark.createDataFrame([(i, text(i), "en", "s", 0, -1, -1, f"r{i}", "x", "y") for i in range(20)], names)
+    docs.write.parquet(f"{scratch_dir}/a/documents.parquet")
+    docs.limit(0).write.parquet(f"{scratch_dir}/b/documents.parquet")
+    out = corpus_pipeline.run(spark, f"{scratch_dir}/a").collect()
+    assert len(out) == 20 and {r["slot"] for r in out} == {0, 1}
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, "")
+        assert {r["doc_id"]: r["_row"] for r in kept.collect()} == {i: f"r{i}" for i in range(20)}
+        assert set(kept.columns) == set(names)
+    assert corpus_pipeline.run(spark, f"{scratch_dir}/b").count() == 0
