@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.llm import exact_dedup, minhash_forest, mixing, repetition, sentencepiece_bpe
-from quarry.llm.storage import stored
+from quarry.llm.storage import free_name, stored
 from quarry.tables import load
 
 
@@ -31,8 +31,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give the documents places that interleave their sources at the target weights."""
-    rows = docs.withColumn("_row", minhash_forest.id_or_text_hash())
-    return mixing.with_places(rows, id_col="_row").drop("_row")
+    row = free_name(docs, "_row")
+    rows = docs.withColumn(row, minhash_forest.id_or_text_hash())
+    return mixing.with_places(rows, id_col=row).drop(row)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
