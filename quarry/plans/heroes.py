@@ -18,6 +18,7 @@ from quarry.functions import arrays
 from quarry.functions.text import split_keeping_all
 from quarry.operators import graph as g
 from quarry.operators.counting import top_k, value_counts
+from quarry.operators.neighborhoods import core_numbers, reach
 from quarry.session import checkpoint_dir, output_dir, state_key
 from quarry.sources.graph import (counted_edges, decode_name_lines, name_lookup,
                                   parse_adjacency, parse_quoted_names, vertices)
@@ -197,6 +198,21 @@ def hero_pagerank_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "id", "hero_id")
 
 
+def hero_core_numbers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep each character sits in the tightly connected core of the graph."""
+    ids = vertices(parse_adjacency(_graph_lines(spark, data_dir)))
+    folder = f"{checkpoint_dir(spark)}/hero_core_numbers/{uuid.uuid4().hex}"
+    return core_numbers(spark, stored_edges(spark, data_dir), ids, folder).withColumnRenamed(
+        "id", "hero_id")
+
+
+def hero_reach_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many characters each one reaches within one to ten hops, by estimate."""
+    ids = vertices(parse_adjacency(_graph_lines(spark, data_dir)))
+    folder = f"{checkpoint_dir(spark)}/hero_reach/{uuid.uuid4().hex}"
+    return reach(spark, stored_edges(spark, data_dir), ids, folder).withColumnRenamed("id", "hero_id")
+
+
 def hero_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
     adj = parse_adjacency(_graph_lines(spark, data_dir))
     state = _state_dir(spark, "hero_components", data_dir)
