@@ -28,7 +28,9 @@ from quarry.tables import load
 MAX_WORDS, MIN_COUNT, TOP, COVERED_PERCENT = 5, 100, 2000, 100
 #: The filter of frequent words and pairs has this many bits, 16 MB, however large the corpus is.
 FILTER_BITS = 1 << 27
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+#: A task counts this many words and pairs at a time.
+PAIR_HASHES = 1 << 20
 #: A task hands on its counts when it has this many phrases, and at its end.
 TALLY_PHRASES = 500_000
 
@@ -50,7 +52,8 @@ class _Words:
         self.text = tb.owners(first)
         new = (np.diff(cuts[self.starts], prepend=-1) != 0) | (np.diff(self.text, prepend=-1) != 0)
         self.piece = np.cumsum(new)
-        self.hashes = tb.SpanHasher(self.data)(self.starts, self.ends) ^ langs[self.text]
+        # Mixed once more, as a word may be the name of a language ("de" in es, "es" in de).
+        self.hashes = tb.SpanHasher(self.data)(self.starts, self.ends) ^ tb.mixed(~langs)[self.text]
 
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The hash of every ``size`` words in a row, and whether they lie in one piece."""
@@ -120,12 +123,20 @@ def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Words, pa.Arra
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted() -> pa.RecordBatch:
+        keys, n = np.unique(np.concatenate(found), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n.astype(np.int32))],
+                                          names=["key", "n"])
+
+    found: list[np.ndarray] = []
     for words, _ in _sliced(batches):
         pairs, whole = words.windows(2)
-        for keys in (words.hashes, pairs[whole]):
-            keys, n = np.unique(keys, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n.astype(np.int32))],
-                                             names=["key", "n"])
+        found += [words.hashes, pairs[whole]]
+        if sum(map(len, found)) >= PAIR_HASHES:
+            yield counted()
+            found = []
+    if found:
+        yield counted()
 
 
 def _frequent_filter(texts: DataFrame, min_count: int, bits: int) -> np.ndarray:

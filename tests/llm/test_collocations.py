@@ -59,6 +59,13 @@ def test_equals_plain_counts(spark, monkeypatch, max_words, min_count, percent,
     assert sorted(map(tuple, got.collect())) == _plain(docs, max_words, min_count, percent, top)
 
 
+def test_words_that_are_names_of_languages(spark):
+    docs = [("es de en " * 30, "de"), ("de es " * 70, "es"), ("en es de " * 20, "en"), ("es und", None)]
+    rows = spark.createDataFrame([(i, t, g, 1.0, "x") for i, (t, g) in enumerate(docs)], SCHEMA)
+    got = co.collocations(rows.coalesce(1), max_words=3, min_count=10, filter_bits=1 << 12)
+    assert sorted(map(tuple, got.collect())) == _plain(docs, 3, 10, 100, 2000)
+
+
 def test_scores_stay_exact_beyond_64_bits(spark, monkeypatch):
     a, l, r, n = 10**15 + 7, 3 * 10**15 + 1, 10**15 + 9, 10**17 + 3
     counts = spark.createDataFrame([("en", "", n), ("en", "x y", a), ("en", "x", l), ("en", "y", r)],
