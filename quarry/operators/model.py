@@ -17,13 +17,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quarry.operators.counting import top_k_per_group
-from quarry.operators.similarity import partners
 from quarry.sources.sinks import new_version
 
 
@@ -104,6 +105,10 @@ def predict_ratings(spark: SparkSession, model_dir: str, pairs: DataFrame) -> Da
         "prediction", "b_movie", "b_user", "base")
 
 
+#: Movies of a bucket that are compared with all of the bucket at a time.
+BUCKET_ROWS = 256
+
+
 def numbered(values: DataFrame, column: str, parts: int = 64) -> DataFrame:
     """(column, number): every distinct value with a number from 0 up, without gaps.
 
@@ -154,6 +159,21 @@ def lsh_bits(n_items: int, per_bucket: int = 64) -> int:
     return max(1, (max(n_items, 1) // per_bucket).bit_length())
 
 
+def _closest(ids: np.ndarray, vectors: np.ndarray, begin: int, k: int, min_cosine: float
+             ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(movie, partner, cosine) of the ``k`` closest vectors to each from ``begin`` on; equal ones by
+    id, which ``ids`` are sorted by."""
+    mine = vectors[begin:begin + BUCKET_ROWS]
+    cosines = np.zeros((len(mine), len(ids)))
+    for x, y in zip(mine.T, vectors.T, strict=True):
+        cosines += x[:, None] * y
+    cosines[np.arange(len(mine)), begin + np.arange(len(mine))] = -np.inf
+    order = np.argsort(-cosines, axis=1, kind="stable")[:, :k]
+    score = np.take_along_axis(cosines, order, axis=1)
+    row, place = np.nonzero(score >= min_cosine)
+    return ids[begin + row], ids[order[row, place]], score[row, place]
+
+
 def similar_by_factors(factors: DataFrame, k: int = 10, min_cosine: float = 0.5,
                        tables: int = 24, seed: int = 11) -> DataFrame:
     """Per movie, up to ``k`` partners with the highest factor cosine above ``min_cosine``.
@@ -165,16 +185,19 @@ def similar_by_factors(factors: DataFrame, k: int = 10, min_cosine: float = 0.5,
         return factors.sparkSession.createDataFrame(
             [], "movie_id bigint, rank_no int, partner_id bigint, score double")
     sides = _sides(lsh_bits(n), tables, len(first["vec"]), seed)
-    placed = factors.select("movie_id", F.explode(sides("vec")).alias("bucket"))
-    close = (placed.join(placed.withColumnRenamed("movie_id", "partner_id"), "bucket")
-             .where("movie_id < partner_id").select("movie_id", "partner_id").distinct())
-    products = F.zip_with("vec", "other", lambda x, y: x * y)
-    scored = (close.join(factors, "movie_id")
-              .join(factors.select(F.col("movie_id").alias("partner_id"),
-                                   F.col("vec").alias("other")), "partner_id")
-              .select(F.col("movie_id").alias("movie1"), F.col("partner_id").alias("movie2"),
-                      F.aggregate(products, F.lit(0.0), lambda acc, x: acc + x).alias("score"),
-                      F.lit(0).alias("support")).where(F.col("score") >= min_cosine))
-    ranked = top_k_per_group(partners(scored), ["movie_id"],
-                             [F.col("score").desc(), F.col("partner_id").asc()], k)
+
+    def best(table: pa.Table) -> pa.Table:
+        table = table.sort_by("movie_id")
+        ids = table["movie_id"].to_numpy()
+        vectors = pc.list_flatten(table["vec"]).to_numpy().reshape(len(ids), -1)
+        found = [_closest(ids, vectors, begin, k, min_cosine)
+                 for begin in range(0, len(ids), BUCKET_ROWS)]
+        return pa.table([np.concatenate(c) for c in zip(*found, strict=True)],
+                        names=["movie_id", "partner_id", "score"])
+
+    # The best of a bucket's own best are the best of all, so no other pairs leave it.
+    close = (factors.select("movie_id", "vec", F.explode(sides("vec")).alias("bucket"))
+             .groupBy("bucket").applyInArrow(best, "movie_id bigint, partner_id bigint, score double")
+             .groupBy("movie_id", "partner_id").agg(F.max("score").alias("score")))
+    ranked = top_k_per_group(close, ["movie_id"], [F.col("score").desc(), F.col("partner_id").asc()], k)
     return ranked.select("movie_id", F.col("rank_no").cast("int"), "partner_id", "score")
