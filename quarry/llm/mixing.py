@@ -17,7 +17,7 @@ import heapq
 from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -83,17 +83,25 @@ def frame_runs(blocks: Mapping[str, int], parts: Mapping[str, int]) -> list[dict
     return runs
 
 
-def _work_out(runs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _work_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = [c.split()[0] for c in FRAMES.split(", ")]
-    for part in runs:
-        for run in part.itertuples(index=False):
-            parts = dict(zip(run.sources, map(int, run.parts), strict=True))
-            placed = list(schedule(parts, dict(zip(run.sources, map(int, run.blocks), strict=True))))
-            used = [p[-1] for p in placed]  # empty slots are closed up
-            yield pd.DataFrame([(s, i, run.first_frame, run.last_frame, len(used), run.start,
-                                 bisect_left(used, release), bisect_left(used, deadline), slot)
-                                for slot, (s, i, release, deadline, _) in enumerate(placed)],
-                               columns=names)
+    for run in (row for batch in batches for row in batch.to_pylist()):
+        parts, blocks = (dict(zip(run["sources"], run[c], strict=True)) for c in ("parts", "blocks"))
+        placed = list(schedule(parts, blocks))
+        used = [p[-1] for p in placed]  # empty slots are closed up
+        rows = [(s, i, run["first_frame"], run["last_frame"], len(used), run["start"],
+                 bisect_left(used, release), bisect_left(used, deadline), slot)
+                for slot, (s, i, release, deadline, _) in enumerate(placed)]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names=names)
+
+
+def _table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    """A table of a few rows. Arrow hands it to Spark as it is; from a list, every executor would start
+    further Python processes to read it, and keep them."""
+    kinds = {"bigint": pa.int64(), "string": pa.string(), "double": pa.float64()}
+    kinds |= {f"array<{k}>": pa.list_(v) for k, v in kinds.items()}
+    fields = pa.schema([(name, kinds[kind]) for name, kind in map(str.split, schema.split(", "))])
+    return spark.createDataFrame(pa.Table.from_pylist(rows, schema=fields))
 
 
 def mixture(docs: DataFrame, weights: Mapping[str, int] | None = None, id_col: str = "doc_id",
@@ -124,15 +132,12 @@ def mixture(docs: DataFrame, weights: Mapping[str, int] | None = None, id_col: s
     else:
         parts = damped_parts(counts)
 
-    runs = spark.createDataFrame(
-        frame_runs(blocks, parts), "first_frame bigint, last_frame bigint, start bigint, "
-                                   "sources array<string>, parts array<bigint>, "
-                                   "blocks array<bigint>")
-    frames = stored(runs.repartition(max(1, min(len(counts), 64))).mapInPandas(_work_out, FRAMES),
+    runs = _table(spark, frame_runs(blocks, parts), "first_frame bigint, last_frame bigint, start bigint, "
+                  "sources array<string>, parts array<bigint>, blocks array<bigint>")
+    frames = stored(runs.repartition(max(1, min(len(counts), 64))).mapInArrow(_work_out, FRAMES),
                     "mixture-frames")
-    shares = spark.createDataFrame(
-        [(s, n, n / sum(parts.values())) for s, n in parts.items()],
-        "source string, parts bigint, target_share double")
+    shares = _table(spark, [{"source": s, "parts": n, "target_share": n / sum(parts.values())}
+                            for s, n in parts.items()], "source string, parts bigint, target_share double")
 
     within = Window.partitionBy("source", "stretch").orderBy(F.xxhash64("id", F.lit(1)), "id")
     numbered = (rows.withColumn("nth", F.row_number().over(within) - 1)

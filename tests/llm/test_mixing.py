@@ -64,6 +64,15 @@ def test_order_keeps_all_rows_and_columns(spark):
     assert "small" in {r[1] for r in rows[:80]}
 
 
+def test_starts_no_further_python_processes_for_small_tables(spark, monkeypatch):
+    docs, made = _documents(spark, {"a": 40, "b": 9}), []
+    make = type(spark).createDataFrame
+    monkeypatch.setattr(type(spark), "createDataFrame",
+                        lambda self, *args, **more: made.append(make(self, *args, **more)) or made[-1])
+    assert mixing.mixture(docs).count() == 49
+    assert made and all("ExistingRDD" not in df._jdf.queryExecution().executedPlan().toString() for df in made)
+
+
 def test_empty_table(spark):
     docs = _documents(spark, {})
     assert mixing.mixture(docs).count() == 0 and mixing.in_mixed_order(docs).count() == 0
