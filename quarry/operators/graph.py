@@ -18,7 +18,16 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from quarry.sources.sinks import append_buckets
+
 DEFAULT_MAX_DEPTH = 10
+#: Stored links are kept in buckets of about so many edges, and in no fewer than ``MIN_BUCKETS``.
+BUCKET_EDGES = 500_000
+MIN_BUCKETS = 8
+
+
+def bucket_count(edges: DataFrame) -> int:
+    return max(MIN_BUCKETS, edges.count() // BUCKET_EDGES)
 
 
 def degrees(adjacency: DataFrame, id_col: str = "hero_id") -> DataFrame:
@@ -91,6 +100,16 @@ def clustering(edges: DataFrame, vertex_ids: DataFrame) -> DataFrame:
         F.when(n > 1, 2 * t / (n * (n - 1))).alias("clustering"))
 
 
+def _passed_on(links: DataFrame, scores: DataFrame, vertex_ids: DataFrame, damping: float,
+               buckets: int) -> DataFrame:
+    """The scores (id, score) after one step. ``links`` are (src, dst, out), in buckets by ``src``."""
+    placed = scores.select(F.col("id").alias("src"), "score").repartition(buckets, "src")
+    got = links.join(placed, "src").select(
+        F.col("dst").alias("id"), (damping * F.col("score") / F.col("out")).alias("part"))
+    return (got.unionByName(vertex_ids.select("id", F.lit(1.0).alias("part")))
+            .groupBy("id").agg(F.sum("part").alias("score")))
+
+
 def pagerank(spark: SparkSession, edges: DataFrame, vertex_ids: DataFrame, state_dir: str,
              damping: float = 0.85, tolerance: float = 2e-4, stride: int = 5) -> DataFrame:
     """(id, score): the stationary scores, which sum to 1.
@@ -98,11 +117,13 @@ def pagerank(spark: SparkSession, edges: DataFrame, vertex_ids: DataFrame, state
     What vertices without outgoing edges hold goes to all vertices alike, which scales all scores
     by one factor; so the iteration leaves it out and the result is scaled to sum to 1. Scores are
     stored every ``stride`` steps, which keeps plans short, until none has moved by more than
-    ``tolerance`` of itself since the last time.
+    ``tolerance`` of itself since the last time. Links stay where they are stored: a step moves the
+    scores to them and the parts that they pass on, added up per task.
     """
     out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
-    edges.select("src", "dst").join(out, "src").write.parquet(f"{state_dir}/links")
-    links = spark.read.parquet(f"{state_dir}/links")
+    buckets = bucket_count(edges)
+    links = append_buckets(edges.select("src", "dst").join(out, "src").repartition(buckets, "src"),
+                           f"{state_dir}/links", "src", buckets)
     vertex_ids.select("id", F.lit(1 / (1 - damping)).alias("score")).write.parquet(
         f"{state_dir}/step=0")
     step, change = 0, 1.0
@@ -110,10 +131,7 @@ def pagerank(spark: SparkSession, edges: DataFrame, vertex_ids: DataFrame, state
         old = spark.read.parquet(f"{state_dir}/step={step}")
         scores = old
         for _ in range(stride):
-            got = links.join(scores, links["src"] == scores["id"]).select(
-                F.col("dst").alias("id"), (damping * F.col("score") / F.col("out")).alias("part"))
-            scores = (got.unionByName(old.select("id", F.lit(1.0).alias("part")))
-                      .groupBy("id").agg(F.sum("part").alias("score")))
+            scores = _passed_on(links, scores, old, damping, buckets)
         step += 1
         scores.write.parquet(f"{state_dir}/step={step}")
         moved = F.abs(F.col("score") - F.col("before")) / F.col("score")

@@ -9,6 +9,7 @@ version they just wrote back as a DataFrame, which also cuts the lineage of long
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 from collections.abc import Sequence
@@ -50,6 +51,19 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/{newest}")
 
 
+def append_buckets(df: DataFrame, path: str, by: str, buckets: int) -> DataFrame:
+    """Add rows to the table at ``path``, kept in ``buckets`` buckets by the column ``by``; return it all.
+
+    Joins and groupings on ``by`` read the buckets as they are, without a shuffle. ``df`` should be
+    partitioned alike (``repartition(buckets, by)``), so that every task writes one file. The folder
+    has to be new to the session; the session's catalog lists the table by a name made from the path.
+    """
+    name = f"buckets_{hashlib.sha1(path.encode('utf-8')).hexdigest()}"
+    (df.write.mode("append").format("parquet").option("path", path).bucketBy(buckets, by).sortBy(by)
+     .saveAsTable(name))
+    return df.sparkSession.table(name)
+
+
 def write_sorted_text(df: DataFrame, path: str, order_by: Sequence[str],
                       columns: Sequence[str] | None = None, sep: str = "\t") -> str:
     """Write one line per row, fields joined by ``sep``, sorted by ``order_by`` across files.

@@ -5,11 +5,13 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import rows
 from quarry.operators import graph as g
 from quarry.plans import heroes as H
 from quarry.sources.graph import counted_edges, distinct_edges, parse_adjacency, vertices
+from quarry.sources.sinks import append_buckets
 
 LINES = ["1 2 3 ", "1 4", "2 1 5", "3 1 5", "4 1", "5 2 3 6", "6 5", "7", "8"]
 # Made-up name lines, stored as ISO-8859-1 bytes; the last two are junk.
@@ -158,3 +160,16 @@ def test_pagerank_solves_its_equation(spark, scratch_dir):
     for i in ids:
         got = sum(score[a] / out[a] for a, b in edges if b == i)
         assert score[i] == pytest.approx(0.15 / len(ids) + 0.85 * (got + dead / len(ids)), rel=5e-4)
+
+
+def test_links_stay_in_place_while_scores_pass(spark, scratch_dir):
+    _, _, df, vertex_ids = _random_edges(spark)
+    links = append_buckets(df.withColumn("out", F.lit(1)).repartition(3, "src"), f"{scratch_dir}/links", "src", 3)
+    scores = vertex_ids.withColumn("score", F.lit(1.0))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = g._passed_on(links, scores, vertex_ids, 0.85, 3)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" in text and text.count("Exchange hashpartitioning(src") == 1
