@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 
 #: Texts are worked on in slices of about this many bytes, so temporary arrays stay small. A
 #: longer text makes a slice of its own and needs about 60 bytes of memory for each of its own.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))

@@ -2,9 +2,13 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
+
 from quarry.llm import repetition
+from quarry.llm import textbytes as tb
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -65,3 +69,14 @@ def test_varied_text_is_kept_and_repeated_text_is_not(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert repetition.repetition_quality(docs).count() == 0
+
+
+def test_many_texts_need_little_memory_at_a_time():
+    data, offsets = tb.as_bytes(pa.array(["some words that are made up for this test " * 50] * 2000))
+    tracemalloc.start()
+    for lo, hi in tb.slices(offsets):
+        own = offsets[lo:hi + 1]
+        repetition._measure(data[own[0]:own[-1]], own - own[0], [3, 5, 8, 10])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 << 20

@@ -173,3 +173,10 @@ def test_links_stay_in_place_while_scores_pass(spark, scratch_dir):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "SortMergeJoin" in text and text.count("Exchange hashpartitioning(src") == 1
+
+
+def test_components_start_no_python_processes(spark, scratch_dir, monkeypatch):
+    edges = spark.range(20).where("id % 5 != 4").selectExpr("id AS src", "id + 1 AS dst")
+    monkeypatch.setattr(type(spark), "createDataFrame", lambda *_, **__: pytest.fail("rows from Python"))
+    got = g.connected_components(spark, edges, spark.range(20), f"{scratch_dir}/components")
+    assert sorted(map(tuple, got.collect())) == [(i, i - i % 5) for i in range(20)]
